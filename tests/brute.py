@@ -57,3 +57,54 @@ def replay(snapshot: list[dict], feed: list[dict], columns: list[str], key: list
             rows[a] += 1
             keys[key_of(a)] += 1
     return +rows, rejected
+
+
+# Declared text limits and row rules of the load, restated for the plain check.
+LIMITS = {"employees": {"name": 32, "surname": 32, "phone": 16}, "departments": {"name": 32},
+          "ingredients": {"name": 256}, "recipes": {"name": 32},
+          "ingredients_in_recipes": {"recipe": 32, "ingredient": 32}, "production": {"recipe": 32}}
+REQUIRED = {"employees": ["name", "surname"], "ingredients": ["price_per_unit"], "production": ["amount"]}
+POSITIVE = {"ingredients": "price_per_unit", "ingredients_in_recipes": "amount", "production": "amount"}
+KEYS = {"employees": ["id"], "departments": ["id"], "ingredients": ["name"], "recipes": ["name"],
+        "shifts": ["date_of_shift", "department"], "ingredients_in_recipes": ["recipe", "ingredient"],
+        "production": ["shift_date", "department", "recipe"], "workers_on_shifts": ["shift_date", "employee"]}
+PARENTS = {"departments": [(["manager"], "employees", ["id"])],
+           "shifts": [(["department"], "departments", ["id"])],
+           "ingredients_in_recipes": [(["recipe"], "recipes", ["name"]), (["ingredient"], "ingredients", ["name"])],
+           "production": [(["recipe"], "recipes", ["name"]),
+                          (["shift_date", "department"], "shifts", ["date_of_shift", "department"])],
+           "workers_on_shifts": [(["employee"], "employees", ["id"]),
+                                 (["shift_date", "department"], "shifts", ["date_of_shift", "department"])]}
+ORDER = ["employees", "departments", "shifts", "recipes", "ingredients", "ingredients_in_recipes",
+         "production", "workers_on_shifts"]
+
+
+def load(path: str) -> dict[str, tuple[int, int, int]]:
+    """table -> (rows_read, rows_loaded, rows_rejected) of the load job, computed row by row."""
+    accepted: dict[str, list[dict]] = {}
+    result = {}
+    for t in ORDER:
+        raw = [{k: _day(v) for k, v in r.items()} for r in read_rows(path, t)]
+        cols = list(raw[0].keys()) if raw else []
+        distinct = {tuple(r[c] for c in cols): r for r in raw}
+        keys = Counter(tuple(r[c] for c in KEYS[t]) for r in distinct.values())
+        parent_keys = {p: {tuple(r[c] for c in pc) for r in accepted[p]}
+                       for _, p, pc in PARENTS.get(t, [])}
+        costed = {r["recipe"] for r in accepted.get("ingredients_in_recipes", [])
+                  if r["amount"] is not None and r["amount"] > 0}
+        good = []
+        for r in distinct.values():
+            bad = any(r[c] is None for c in REQUIRED.get(t, []))
+            bad |= any(r[c] is not None and len(r[c]) > n for c, n in LIMITS.get(t, {}).items())
+            pos = POSITIVE.get(t)
+            bad |= pos is not None and r[pos] is not None and r[pos] <= 0
+            bad |= keys[tuple(r[c] for c in KEYS[t])] > 1
+            for cc, p, _ in PARENTS.get(t, []):
+                k = tuple(r[c] for c in cc)
+                bad |= None not in k and k not in parent_keys[p]
+            bad |= t == "production" and r["recipe"] not in costed
+            if not bad:
+                good.append(r)
+        accepted[t] = good
+        result[t] = (len(raw), len(good), len(distinct) - len(good))
+    return result
