@@ -4,6 +4,11 @@ Each table is profiled in a single aggregation pass (exact distinct counts
 share one expand-and-aggregate; the approximate profile uses HyperLogLog++
 sketches, merged map-side) and the wide result is unpivoted to one row per
 column.
+
+The approximate profile's default relative standard deviation, 0.015, gives
+2^13 registers per sketch (standard error about 1.15%), so a 5% error bound
+holds with more than four standard errors to spare on every column while the
+sketches stay small enough to merge cheaply.
 """
 
 from __future__ import annotations
@@ -47,7 +52,7 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def profile_table(df: DataFrame, table: str, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def profile_table(df: DataFrame, table: str, approximate: bool = False, rsd: float = 0.015) -> DataFrame:
     """One row per column: rows, nulls, distinct (exact or approximate), and for the exact profile
     min and max as text."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -79,10 +84,33 @@ def table_profile(db: Db) -> DataFrame:
     return _union_all([profile_table(db[t], t) for t in SNAPSHOT_TABLES])
 
 
-def approx_table_profile(db: Db, rsd: float = 0.01) -> DataFrame:
+def approx_table_profile(db: Db, rsd: float = 0.015) -> DataFrame:
     return _union_all([profile_table(db[t], t, approximate=True, rsd=rsd) for t in SNAPSHOT_TABLES])
 
 
 # Reference SQL (DuckDB dialect) for the row counts.
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS rows FROM {t}" for t in ALL_TABLES)
+
+
+def _profile_sql() -> str:
+    from larder.schema import SNAPSHOT_SCHEMAS
+
+    def text(expr: str, dtype: T.DataType) -> str:
+        if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+            return f"strftime({expr}, '%Y-%m-%d %H:%M:%S')"
+        return f"CAST({expr} AS VARCHAR)"
+
+    parts = []
+    for t in SNAPSHOT_TABLES:
+        for f in SNAPSHOT_SCHEMAS[t].fields:
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, COUNT(*) AS rows, "
+                f"COUNT(*) FILTER (WHERE {f.name} IS NULL) AS nulls, COUNT(DISTINCT {f.name}) AS distinct_values, "
+                f"{text(f'MIN({f.name})', f.dataType)} AS min_value, {text(f'MAX({f.name})', f.dataType)} AS max_value "
+                f"FROM {t}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB dialect) for the exact profile.
+TABLE_PROFILE_SQL = _profile_sql()

@@ -146,7 +146,7 @@ def table_profile(spark: SparkSession, path: str) -> DataFrame:
     return profile.table_profile(_db(spark, path))
 
 
-def approx_table_profile(spark: SparkSession, path: str, rsd: float = 0.01) -> DataFrame:
+def approx_table_profile(spark: SparkSession, path: str, rsd: float = 0.015) -> DataFrame:
     return profile.approx_table_profile(_db(spark, path), rsd)
 
 
