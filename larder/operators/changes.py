@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import day, exact_unit_cost, money_text
 from larder.operators.costing import WAGE, unit_costs
+from larder.operators.joins import broadcast_if_small
 
 Db = Mapping[str, DataFrame]
 
@@ -59,6 +60,7 @@ def classify_production_changes(changes: DataFrame, costs: DataFrame) -> DataFra
     (before and after image); the changes are never shuffled by seq beyond the
     de-duplication.
     """
+    costs = broadcast_if_small(costs)
     c_before = costs.select(F.col("recipe").alias("_rb"), F.col("cost_per_kilo").alias("_ub"))
     c_after = costs.select(F.col("recipe").alias("_ra"), F.col("cost_per_kilo").alias("_ua"))
     joined = (once_per_seq(changes)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import day, exact_unit_cost
+from larder.operators.joins import broadcast_if_small
 
 WAGE = Decimal("10.00")
 Db = Mapping[str, DataFrame]
@@ -72,7 +73,7 @@ def batch_costs(production: DataFrame, costs: DataFrame) -> DataFrame:
     """
     return (production.where(F.col("amount") > 0)
             .select(day("shift_date").alias("shift_date"), "department", "recipe", "amount")
-            .join(costs, "recipe", "inner")
+            .join(broadcast_if_small(costs), "recipe", "inner")
             .select("shift_date", "department", "recipe", "amount",
                     F.round(F.col("cost_per_kilo") * F.col("amount"), 2).alias("line_cost")))
 
@@ -149,7 +150,7 @@ def ingredient_requirements(db: Db) -> DataFrame:
                .agg(F.sum("amount").alias("_produced")))
     bridge = (db["ingredients_in_recipes"].where(F.col("amount") > 0)
               .select("recipe", "ingredient", F.col("amount").alias("_per_kg")))
-    return (batches.join(bridge, "recipe", "inner")
+    return (batches.join(broadcast_if_small(bridge), "recipe", "inner")
             .groupBy("shift_date", "department", "ingredient")
             .agg(F.sum(F.col("_produced") * F.col("_per_kg")).cast("decimal(23,4)").alias("required")))
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from larder.functions import date_text, day, ts_text
 from larder.operators.costing import unit_costs
+from larder.operators.joins import broadcast_if_small
 from larder.schema import (AMOUNT_MESSAGE, DATE_COLUMNS, FOREIGN_KEYS, KEYS, NO_UNIT_COST_MESSAGE,
                            NOT_NULL, PRICE_MESSAGE, SNAPSHOT_TABLES, TEXT_LIMITS, ForeignKey)
 
@@ -152,8 +153,8 @@ def invalid_recipe_amounts(db: Db) -> DataFrame:
 
 def with_unit_cost_flag(production: DataFrame, db: Db) -> DataFrame:
     """Adds ``_costed``: whether the batch's recipe has a unit cost."""
-    costed = unit_costs(db["ingredients_in_recipes"], db["ingredients"]).select(
-        F.col("recipe").alias("_costed_recipe"), F.lit(True).alias("_costed"))
+    costed = broadcast_if_small(unit_costs(db["ingredients_in_recipes"], db["ingredients"]).select(
+        F.col("recipe").alias("_costed_recipe"), F.lit(True).alias("_costed")))
     return (production.join(costed, F.col("recipe") == F.col("_costed_recipe"), "left")
             .withColumn("_costed", F.coalesce("_costed", F.lit(False))).drop("_costed_recipe"))
 

@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: wall-clock timestamps without a zone, ANSI
 # arithmetic (overflow raises instead of wrapping) and adaptive execution so
 # that join strategies, partition counts and skewed keys are re-planned from
-# runtime sizes.
+# runtime sizes. Parquet files are estimated at 8x their compressed size
+# (about what columnar compression saves on these tables), so the planner's
+# broadcast size check compares real sizes: a fact table whose compressed file
+# is a few MB is never broadcast, small dimension tables still are.
 DEFAULT_CONF = {
+    "spark.sql.sources.fileCompressionFactor": "8",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
