@@ -164,47 +164,73 @@ def _replayer(spec: MergeSpec):
     return replay
 
 
-def merge_changes(snapshot: DataFrame, changes: DataFrame, spec: MergeSpec,
-                  pre_reason: F.Column | None = None, partitions: int | None = None) -> DataFrame:
-    """Replay ``changes`` (seq, op, before, after; one row per seq) over ``snapshot``.
-
-    ``pre_reason`` rejects a change on its own (e.g. an invalid amount) before
-    the table is consulted. Returns one DataFrame with ``_kind``: 'row' for
-    rows of the final table (dates as days) and 'rejected' with seq and reason.
-    """
-    spark = snapshot.sparkSession
-    work_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    row = snapshot.select(*[(day(c) if c in spec.date_fields else F.col(c)).alias(c) for c in spec.columns])
-    row_types = {f.name: f.dataType for f in row.schema.fields}
-
+def change_images(changes: DataFrame, spec: MergeSpec, pre_reason: F.Column | None = None) -> DataFrame:
+    """Changes flattened to their images (days as dates) with the key nodes ``_kb`` and ``_ka``."""
     ch = changes.select(
         "seq", "op", (pre_reason if pre_reason is not None else F.lit(None).cast("string")).alias("_reason"),
         F.col("before").isNotNull().alias("_has_before"), F.col("after").isNotNull().alias("_has_after"),
         *_image("before", spec, "b_"), *_image("after", spec, "a_"))
-    ch = ch.withColumn("_kb", F.when(F.col("_has_before"), _key_hash("b_", spec))) \
-           .withColumn("_ka", F.when(F.col("_has_after"), _key_hash("a_", spec)))
+    return (ch.withColumn("_kb", F.when(F.col("_has_before"), _key_hash("b_", spec)))
+            .withColumn("_ka", F.when(F.col("_has_after"), _key_hash("a_", spec))))
 
-    edges = ch.where(F.col("_kb").isNotNull() & F.col("_ka").isNotNull() & (F.col("_kb") != F.col("_ka"))) \
-              .select(F.col("_kb").alias("u"), F.col("_ka").alias("v"))
+
+def key_components(images: DataFrame) -> DataFrame:
+    """node, _comp for every key node the changes name; keys no moving update links are their own group."""
+    edges = (images.where(F.col("_kb").isNotNull() & F.col("_ka").isNotNull() & (F.col("_kb") != F.col("_ka")))
+             .select(F.col("_kb").alias("u"), F.col("_ka").alias("v")))
     labels = connected_components(edges)
-    touched = (ch.select(F.explode(F.array_compact(F.array("_kb", "_ka"))).alias("node")).distinct()
-               .join(labels, "node", "left")
-               .select("node", F.coalesce("comp", "node").alias("_comp")))
+    return (images.select(F.explode(F.array_compact(F.array("_kb", "_ka"))).alias("node")).distinct()
+            .join(labels, "node", "left")
+            .select("node", F.coalesce("comp", "node").alias("_comp")))
+
+
+def snapshot_rows(snapshot: DataFrame, spec: MergeSpec) -> DataFrame:
+    """The snapshot's rows with days as dates and their key ``node``."""
+    row = snapshot.select(*[(day(c) if c in spec.date_fields else F.col(c)).alias(c) for c in spec.columns])
+    return row.withColumn("node", F.xxhash64(*[F.col(c) for c in spec.key]))
 
-    ch = (ch.withColumn("node", F.coalesce("_kb", "_ka")).join(touched, "node", "left")
+
+def replay_groups(rows: DataFrame, images: DataFrame, touched: DataFrame, spec: MergeSpec,
+                  partitions: int, include_unkeyed: bool = True) -> DataFrame:
+    """Replay the changes of the groups in ``touched`` over those groups' snapshot rows.
+
+    ``rows`` are snapshot rows with ``node``; only those whose node is in
+    ``touched`` (node, _comp) are replayed, as are only the changes whose key is.
+    Returns ``_kind`` 'row' (rows of the replayed keys) and 'rejected' (seq, reason).
+    """
+    row_types = {f.name: f.dataType for f in rows.schema.fields if f.name != "node"}
+    keyed = images.withColumn("node", F.coalesce("_kb", "_ka"))
+    # A change naming no key at all cannot apply; it is replayed alone, to be rejected.
+    unkeyed = (keyed.where(F.col("node").isNull() & include_unkeyed)
+               .withColumn("_comp", F.xxhash64(F.lit("unkeyed"), "seq")))
+    ch = (keyed.join(touched, "node", "inner").unionByName(unkeyed)
           .withColumn("_ord", F.lit(1)).drop("node", "_kb", "_ka"))
-    keyed = row.withColumn("node", F.xxhash64(*[F.col(c) for c in spec.key]))
-    untouched = keyed.join(touched, "node", "left_anti").drop("node")
-    engaged = (keyed.join(touched, "node", "inner").drop("node")
+    engaged = (rows.join(touched, "node", "inner").drop("node")
                .select("_comp", F.lit(0).alias("_ord"), F.lit(None).cast("long").alias("seq"),
                        F.lit(None).cast("string").alias("op"), F.lit(None).cast("string").alias("_reason"),
                        F.lit(False).alias("_has_before"), F.lit(True).alias("_has_after"),
                        *[F.lit(None).cast(row_types[c]).alias(f"b_{c}") for c in spec.columns],
                        *[F.col(c).alias(f"a_{c}") for c in spec.columns]))
     replay_in = engaged.unionByName(ch.select(*engaged.columns))
-    replayed = (replay_in.repartition(n, "_comp").sortWithinPartitions("_comp", "_ord", "seq")
-                .mapInPandas(_replayer(spec), _replay_schema(spec, row_types)))
+    return (replay_in.repartition(partitions, "_comp").sortWithinPartitions("_comp", "_ord", "seq")
+            .mapInPandas(_replayer(spec), _replay_schema(spec, row_types)))
+
+
+def merge_changes(snapshot: DataFrame, changes: DataFrame, spec: MergeSpec,
+                  pre_reason: F.Column | None = None, partitions: int | None = None) -> DataFrame:
+    """Replay ``changes`` (seq, op, before, after; one row per seq) over ``snapshot``.
+
+    ``pre_reason`` rejects a change on its own (e.g. an invalid amount) before
+    the table is consulted. Returns one DataFrame with ``_kind``: 'row' for
+    rows of the final table (dates as days) and 'rejected' with seq and reason.
+    """
+    spark = snapshot.sparkSession
+    work_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    images = change_images(changes, spec, pre_reason)
+    touched = key_components(images)
+    rows = snapshot_rows(snapshot, spec)
+    untouched = rows.join(touched, "node", "left_anti").drop("node")
     passthrough = untouched.select(F.lit("row").alias("_kind"), F.lit(None).cast("long").alias("seq"),
                                    F.lit(None).cast("string").alias("reason"), *spec.columns)
-    return passthrough.unionByName(replayed)
+    return passthrough.unionByName(replay_groups(rows, images, touched, spec, n))
