@@ -308,3 +308,54 @@ NORMALIZE_SHIFT_DATES_SQL = """
 SELECT CAST(date_of_shift AS DATE) AS date_of_shift, department, cost,
        COUNT(*) OVER (PARTITION BY CAST(date_of_shift AS DATE), department) AS rows_for_key
 FROM shifts"""
+
+
+def _integrity_report_sql() -> str:
+    from larder.schema import SNAPSHOT_SCHEMAS
+
+    def text(col: str, dtype: T.DataType) -> str:
+        if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+            return f"COALESCE(strftime({col}, '%Y-%m-%d %H:%M:%S'), '')"
+        return f"COALESCE(CAST({col} AS VARCHAR), '')"
+
+    parts = []
+    for t in SNAPSHOT_TABLES:
+        fields = SNAPSHOT_SCHEMAS[t].fields
+        cols = ", ".join(f.name for f in fields)
+        row_text_sql = " || '|' || ".join(text(f.name, f.dataType) for f in fields)
+        keys = ", ".join(_sql_key(t, c) for c in KEYS[t])
+        rules = []
+        not_null = {"employees": ["name", "surname"], "ingredients": ["price_per_unit"],
+                    "production": ["amount"]}.get(t, [])
+        if not_null:
+            rules.append(("not_null", " OR ".join(f"{c} IS NULL" for c in not_null)))
+        limits = [(c, n) for tt, c, n in TEXT_LIMITS if tt == t]
+        if limits:
+            rules.append(("too_long", " OR ".join(f"COALESCE(length({c}) > {n}, FALSE)" for c, n in limits)))
+        positive = {"ingredients": "price_per_unit", "ingredients_in_recipes": "amount",
+                    "production": "amount"}.get(t)
+        if positive:
+            rules.append(("not_positive", f"COALESCE({positive} <= 0, FALSE)"))
+        rules.append(("duplicate_key", "key_rows > 1"))
+        for fk in FOREIGN_KEYS:
+            if fk.child != t:
+                continue
+            match = " AND ".join(
+                f"{_sql_key(fk.parent, pc)} = " + (f"CAST(r.{c} AS DATE)" if DATE_COLUMNS.get(t) == c else f"r.{c}")
+                for c, pc in zip(fk.columns, fk.parent_columns))
+            not_null_key = " AND ".join(f"r.{c} IS NOT NULL" for c in fk.columns)
+            rules.append(("orphan", f"({not_null_key} AND NOT EXISTS (SELECT 1 FROM {fk.parent} WHERE {match}))"))
+        if t == "production":
+            rules.append(("no_ingredients",
+                          "NOT EXISTS (SELECT 1 FROM ingredients_in_recipes b WHERE b.recipe = r.recipe)"))
+        base = (f"(SELECT *, SUM(copies) OVER (PARTITION BY {keys}) AS key_rows FROM "
+                f"(SELECT {cols}, COUNT(*) AS copies FROM {t} GROUP BY ALL)) r")
+        for name in dict.fromkeys(n for n, _ in rules):
+            cond = " OR ".join(f"({c})" for n, c in rules if n == name)
+            parts.append(f"SELECT '{t}' AS table_name, '{name}' AS rule, {row_text_sql} AS row_text, copies FROM {base} WHERE {cond}")
+    union = "\nUNION ALL\n".join(parts)
+    return f"SELECT table_name, rule, row_text, SUM(copies) AS copies FROM ({union}) GROUP BY 1, 2, 3"
+
+
+# Reference SQL (DuckDB dialect) for the integrity report.
+INTEGRITY_REPORT_SQL = _integrity_report_sql()

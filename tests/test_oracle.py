@@ -59,3 +59,9 @@ CASES = [
 def test_matches_sql(spark, request, tables, job, sql, ordered_by):
     path = request.getfixturevalue(tables)
     assert_same_rows(job(spark, path), duck(path), sql, ordered_by)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_integrity_report_matches_sql(spark, request, tables):
+    path = request.getfixturevalue(tables)
+    assert_same_rows(report_jobs.integrity_report(spark, path), duck(path), integrity.INTEGRITY_REPORT_SQL)
