@@ -68,7 +68,7 @@ def uniform(seed: int, *keys: str | Column) -> Column:
 def round_position(seed: int, n: int | Column, *keys: str | Column) -> Column:
     """A position from 1 to n: a uniform number in [1, n] rounded to the nearest integer.
 
-    As in the reference's generators, the first and last positions get half
+    Because the draw is rounded, the first and last positions get half
     the weight of the others.
     """
     n_col = n if isinstance(n, Column) else F.lit(n)

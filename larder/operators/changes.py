@@ -258,7 +258,7 @@ def shift_cost_as_of(db: Db) -> tuple[DataFrame, DataFrame]:
     return _deltas(production_delta_lines(classified)), rejected
 
 
-# Reference SQL (DuckDB dialect) for the change-feed queries, over views named
+# The same results stated as SQL (DuckDB dialect) for the change-feed queries, over views named
 # as the tables; the unit-cost CTE is the costing one.
 def _unit_cost_cte(prices: str, kept: str = "kept", unit: str = "unit") -> str:
     return f"""

@@ -168,7 +168,7 @@ def ingredient_where_used(db: Db) -> DataFrame:
                     F.coalesce("batches", F.lit(0)).cast("long").alias("batches")))
 
 
-# Reference SQL (DuckDB dialect) stating what the costing queries return, over
+# The same results stated as SQL (DuckDB dialect) stating what the costing queries return, over
 # views named as the tables. DuckDB divides decimals as doubles, so the unit
 # cost is rounded with integers: cents = (2N + D) // 2D.
 UNIT_COST_SQL_CTE = """

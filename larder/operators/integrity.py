@@ -243,7 +243,7 @@ def integrity_report(db: Db) -> DataFrame:
     return _union_all([table_violations(db, t) for t in SNAPSHOT_TABLES])
 
 
-# Reference SQL (DuckDB dialect) stating what the integrity checks return,
+# The same results stated as SQL (DuckDB dialect) stating what the integrity checks return,
 # over views named as the tables. Built from the same metadata as the checks.
 def _sql_key(table: str, col: str) -> str:
     return f"CAST({col} AS DATE)" if DATE_COLUMNS.get(table) == col else col
@@ -357,5 +357,5 @@ def _integrity_report_sql() -> str:
     return f"SELECT table_name, rule, row_text, SUM(copies) AS copies FROM ({union}) GROUP BY 1, 2, 3"
 
 
-# Reference SQL (DuckDB dialect) for the integrity report.
+# The same results stated as SQL (DuckDB dialect) for the integrity report.
 INTEGRITY_REPORT_SQL = _integrity_report_sql()

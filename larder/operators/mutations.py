@@ -4,7 +4,7 @@ Tables are immutable snapshots: every operator takes the current tables and
 returns the new ones plus a report of what happened to each request. The
 restricting foreign keys refuse a delete while child rows refer to the
 parent; cascading keys remove the child rows with it; ``set null`` keys clear
-the reference. Request lists (names, ids) are small literal parameters; the
+the link. Request lists (names, ids) are small literal parameters; the
 tables they act on are joined, never collected.
 """
 
@@ -199,7 +199,7 @@ def department_maintenance(db: Db) -> DataFrame:
         listing("after update", updated), listing("after delete", deleted)])
 
 
-# Reference SQL (DuckDB dialect) for the mutation jobs with default parameters.
+# The same results stated as SQL (DuckDB dialect) for the mutation jobs with default parameters.
 DELETE_BLOCKERS_SQL = """
 WITH shift_keys AS (SELECT DISTINCT CAST(date_of_shift AS DATE) AS d, department FROM shifts)
 SELECT 'departments' AS parent_table, CAST(s.department AS VARCHAR) AS parent_key, 'shifts' AS child_table,

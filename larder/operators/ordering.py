@@ -78,7 +78,7 @@ def sort_rows(df: DataFrame, keys: list[Column]) -> DataFrame:
     return df.orderBy(*keys)
 
 
-# Reference SQL (DuckDB dialect) for the numbering queries, default parameters.
+# The same results stated as SQL (DuckDB dialect) for the numbering queries, default parameters.
 NUMBER_SHIFTS_SQL = """
 SELECT ROW_NUMBER() OVER (ORDER BY date_of_shift, department, cost NULLS FIRST) AS row_num,
        date_of_shift, department, cost

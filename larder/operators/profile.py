@@ -88,7 +88,7 @@ def approx_table_profile(db: Db, rsd: float = 0.015) -> DataFrame:
     return _union_all([profile_table(db[t], t, approximate=True, rsd=rsd) for t in SNAPSHOT_TABLES])
 
 
-# Reference SQL (DuckDB dialect) for the row counts.
+# The same results stated as SQL (DuckDB dialect) for the row counts.
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS rows FROM {t}" for t in ALL_TABLES)
 
@@ -112,5 +112,5 @@ def _profile_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# Reference SQL (DuckDB dialect) for the exact profile.
+# The same results stated as SQL (DuckDB dialect) for the exact profile.
 TABLE_PROFILE_SQL = _profile_sql()

@@ -110,7 +110,7 @@ def department_directory_lines(db: Db) -> DataFrame:
 def regular_employees(db: Db, null_aware: bool = True) -> DataFrame:
     """Employees who manage no department: name, surname.
 
-    With ``null_aware`` (the reference's NOT IN), one NULL manager empties the
+    With ``null_aware`` (SQL's NOT IN), one NULL manager empties the
     result. The NULL test is an EXISTS subquery evaluated once and the rest a
     plain anti join, so no side is broadcast because of the NULL rule.
     """
@@ -236,7 +236,7 @@ def scalar_lookup(df: DataFrame, lookup: DataFrame, on: str | list[str]) -> Data
     return df.join(lookup, on, "left")
 
 
-# Reference SQL (DuckDB dialect) stating what the reports return, over views
+# The same results stated as SQL (DuckDB dialect) stating what the reports return, over views
 # named as the tables, with the default parameters.
 RECIPE_COMPOSITION_SQL = """
 SELECT b.recipe AS produkt, b.ingredient AS skladnik, b.amount AS ilosc, i.price_per_unit AS cena_za_kg

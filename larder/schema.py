@@ -130,7 +130,7 @@ FOREIGN_KEYS = [
                ("date_of_shift", "department"), "restrict"),
 ]
 
-# Messages of the reference's trigger rules, as it raises them.
+# Messages of the price and amount rules, word for word.
 PRICE_MESSAGE = "Price cannot equal or be below 0"
 AMOUNT_MESSAGE = "Amount cannot equal or be below 0"
 NO_UNIT_COST_MESSAGE = "Recipe has no unit cost"

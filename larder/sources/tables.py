@@ -83,5 +83,5 @@ def load_rows(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 
 
 def scan_table(db: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """Full scan of one table, as the reference's listing reports do."""
+    """Full scan of one table, as the listing reports do."""
     return db[name].select(*[F.col(c) for c in db[name].columns])

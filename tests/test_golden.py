@@ -1,4 +1,5 @@
-"""The reference's seed rows, built here, with costs derived by hand from its formulas."""
+"""The plant's seed rows (two employees, one department, three shifts, two recipes), built
+here, with costs derived by hand from the costing formulas."""
 
 from __future__ import annotations
 
