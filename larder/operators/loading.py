@@ -58,3 +58,45 @@ def validate(table: str, raw: DataFrame, accepted: Mapping[str, DataFrame]) -> D
         flags.append(F.when(F.col("_costed").isNull(), F.lit("no_ingredients")))
     rules = F.array_distinct(F.array_compact(F.array(*flags)))
     return rows.select(*cols, "_copies", rules.alias("rules"))
+
+
+def _load_sql() -> str:
+    from larder.schema import SNAPSHOT_SCHEMAS, TEXT_LIMITS
+
+    ctes, report = [], []
+    for t in LOAD_ORDER:
+        cols = [f.name for f in SNAPSHOT_SCHEMAS[t].fields]
+        date_col = DATE_COLUMNS.get(t)
+        sel = ", ".join(f"CAST({c} AS DATE) AS {c}" if c == date_col else c for c in cols)
+        conds = []
+        not_null = {"employees": ["name", "surname"], "ingredients": ["price_per_unit"],
+                    "production": ["amount"]}.get(t, [])
+        conds += [f"{c} IS NULL" for c in not_null]
+        conds += [f"COALESCE(length({c}) > {n}, FALSE)" for tt, c, n in TEXT_LIMITS if tt == t]
+        positive = {"ingredients": "price_per_unit", "ingredients_in_recipes": "amount",
+                    "production": "amount"}.get(t)
+        if positive:
+            conds.append(f"COALESCE({positive} <= 0, FALSE)")
+        conds.append("key_rows > 1")
+        for fk in FOREIGN_KEYS:
+            if fk.child != t:
+                continue
+            match = " AND ".join(f"p.{pc} = d.{c}" for c, pc in zip(fk.columns, fk.parent_columns))
+            not_null_key = " AND ".join(f"d.{c} IS NOT NULL" for c in fk.columns)
+            conds.append(f"({not_null_key} AND NOT EXISTS (SELECT 1 FROM {fk.parent}_ok p WHERE {match}))")
+        if t == "production":
+            conds.append("NOT EXISTS (SELECT 1 FROM ingredients_in_recipes_ok b WHERE b.recipe = d.recipe "
+                         "AND b.amount > 0)")
+        keys = ", ".join(KEYS[t])
+        ctes.append(f"{t}_d AS (SELECT *, COUNT(*) OVER (PARTITION BY {keys}) AS key_rows FROM "
+                    f"(SELECT DISTINCT {sel} FROM {t}))")
+        ctes.append(f"{t}_flag AS (SELECT d.*, ({' OR '.join(conds)}) AS bad FROM {t}_d d)")
+        ctes.append(f"{t}_ok AS (SELECT * FROM {t}_flag WHERE NOT bad)")
+        report.append(f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS rows_read, "
+                      f"(SELECT COUNT(*) FROM {t}_ok) AS rows_loaded, "
+                      f"(SELECT COUNT(*) FROM {t}_flag WHERE bad) AS rows_rejected")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(report)
+
+
+# The same results stated as SQL (DuckDB dialect): the load job's report.
+LOAD_PLANT_TABLES_SQL = _load_sql()

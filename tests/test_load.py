@@ -27,3 +27,11 @@ def test_rerun_leaves_same_tables(spark, sf0001, tmp_path):
     second = sorted(load_plant_tables(spark, sf0001, out=out).collect())
     assert first == second
     assert rows == sorted(spark.read.parquet(f"{out}/production.parquet").collect())
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_load_report_matches_sql(spark, request, tmp_path, tables):
+    from larder.operators.loading import LOAD_PLANT_TABLES_SQL
+    from tests.oracle import assert_same_rows, duck
+    path = request.getfixturevalue(tables)
+    assert_same_rows(load_plant_tables(spark, path, out=str(tmp_path / "load")), duck(path), LOAD_PLANT_TABLES_SQL)
