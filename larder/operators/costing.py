@@ -120,6 +120,53 @@ def shift_cost(db: Db, wage: Decimal = WAGE) -> DataFrame:
                                          cost.cast("decimal(18,2)").alias("cost"))
 
 
+def shift_productivity(db: Db, wage: Decimal = WAGE) -> DataFrame:
+    """Per shift (distinct day and department of shifts): kilograms produced by counted batches,
+    worker assignments, cost (as shift_cost) and cost per kilogram rounded half away from zero
+    to cents (NULL when nothing was produced). One shuffle, as in shift_cost."""
+    keys = db["shifts"].select(day("date_of_shift").alias("shift_date"), "department",
+                               F.lit(True).alias("_shift"), F.lit(None).cast("decimal(12,2)").alias("_line"),
+                               F.lit(None).cast("decimal(6,2)").alias("_kg"), F.lit(0).cast("long").alias("_workers"))
+    lines = batch_costs(db["production"], recipe_unit_cost(db)).select(
+        "shift_date", "department", F.lit(False).alias("_shift"),
+        F.col("line_cost").cast("decimal(12,2)").alias("_line"), F.col("amount").alias("_kg"),
+        F.lit(0).cast("long").alias("_workers"))
+    workers = db["workers_on_shifts"].select(
+        day("shift_date").alias("shift_date"), "department", F.lit(False).alias("_shift"),
+        F.lit(None).cast("decimal(12,2)").alias("_line"), F.lit(None).cast("decimal(6,2)").alias("_kg"),
+        F.lit(1).cast("long").alias("_workers"))
+    totals = (keys.unionByName(lines).unionByName(workers).groupBy("shift_date", "department")
+              .agg(F.max("_shift").alias("_shift"), F.sum("_line").alias("_material"),
+                   F.count("_line").alias("_batches"), F.sum("_kg").alias("produced_kg"),
+                   F.sum("_workers").alias("workers"))
+              .where("_shift"))
+    cost = F.when((F.col("_batches") > 0) | (F.col("workers") > 0),
+                  F.coalesce(F.col("_material"), F.lit(Decimal("0.00"))) + F.col("workers") * F.lit(wage))
+    with_cost = totals.withColumn("cost", cost.cast("decimal(18,2)"))
+    per_kg = F.expr("(2 * cost * 10000 + produced_kg * 100) div (2 * produced_kg * 100)")
+    return with_cost.select(
+        "shift_date", "department", F.col("produced_kg").cast("decimal(16,2)").alias("produced_kg"),
+        "workers", "cost",
+        F.when(F.col("produced_kg") > 0, (per_kg.cast("decimal(20,0)") * F.lit(Decimal("0.01"))))
+        .cast("decimal(18,2)").alias("cost_per_kg"))
+
+
+def department_month_costs(db: Db, wage: Decimal = WAGE) -> DataFrame:
+    """Monthly cost rollup: per (month, department), per month over all departments, and overall.
+
+    level is 'department', 'month' or 'all'; shifts counts shift_cost rows, costed_shifts those
+    with a cost, total_cost sums the costs exactly (NULL when none). The rollup aggregates
+    map-side like any grouping.
+    """
+    costs = shift_cost(db, wage).withColumn("month", F.trunc("shift_date", "month"))
+    level = (F.when(F.grouping_id("month", "department") == 0, F.lit("department"))
+             .when(F.grouping_id("month", "department") == 1, F.lit("month")).otherwise(F.lit("all")))
+    return (costs.rollup("month", "department")
+            .agg(level.alias("level"), F.count(F.lit(1)).alias("shifts"), F.count("cost").alias("costed_shifts"),
+                 F.sum("cost").cast("decimal(28,2)").alias("total_cost"))
+            .select("month", "department", "level", "shifts", "costed_shifts", "total_cost"))
+
+
 def department_cost_totals(db: Db, wage: Decimal = WAGE) -> DataFrame:
     """Per department: shifts, shifts with a cost, and their exact total cost (NULL when none)."""
     return (shift_cost(db, wage).groupBy("department")
@@ -246,3 +293,31 @@ used AS (SELECT p.ingredient, COUNT(*) AS recipes, SUM(COALESCE(b.n, 0)) AS batc
 SELECT i.name AS ingredient, CAST(COALESCE(u.recipes, 0) AS BIGINT) AS recipes,
        CAST(COALESCE(u.batches, 0) AS BIGINT) AS batches
 FROM ingredients i LEFT JOIN used u ON u.ingredient = i.name"""
+
+SHIFT_PRODUCTIVITY_SQL = f"""WITH {UNIT_COST_SQL_CTE},
+shift_keys AS (SELECT DISTINCT CAST(date_of_shift AS DATE) AS shift_date, department FROM shifts),
+mat AS (SELECT CAST(p.shift_date AS DATE) AS shift_date, p.department,
+               SUM(ROUND(u.u * p.amount, 2)) AS material, COUNT(*) AS batches, SUM(p.amount) AS kg
+        FROM production p JOIN unit u ON p.recipe = u.recipe WHERE p.amount > 0 GROUP BY 1, 2),
+lab AS (SELECT CAST(shift_date AS DATE) AS shift_date, department, COUNT(*) AS workers
+        FROM workers_on_shifts GROUP BY 1, 2),
+s AS (
+  SELECT k.shift_date, k.department, CAST(m.kg AS DECIMAL(16,2)) AS produced_kg,
+         CAST(COALESCE(l.workers, 0) AS BIGINT) AS workers,
+         CAST(CASE WHEN m.batches IS NULL AND l.workers IS NULL THEN NULL
+                   ELSE COALESCE(m.material, 0) + 10.00 * COALESCE(l.workers, 0) END AS DECIMAL(18,2)) AS cost
+  FROM shift_keys k
+  LEFT JOIN mat m ON m.shift_date = k.shift_date AND m.department = k.department
+  LEFT JOIN lab l ON l.shift_date = k.shift_date AND l.department = k.department)
+SELECT shift_date, department, produced_kg, workers, cost,
+       CASE WHEN produced_kg > 0 THEN CAST(CAST((2 * CAST(cost * 10000 AS HUGEINT) + CAST(produced_kg * 100 AS HUGEINT))
+                                               // (2 * CAST(produced_kg * 100 AS HUGEINT)) AS DECIMAL(20,0))
+                                          * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(18,2)) END AS cost_per_kg
+FROM s"""
+
+DEPARTMENT_MONTH_COSTS_SQL = f"""WITH {SHIFT_COST_SQL_CTE}
+SELECT date_trunc('month', shift_date)::DATE AS month, department,
+       CASE GROUPING(date_trunc('month', shift_date)::DATE, department) WHEN 0 THEN 'department'
+            WHEN 1 THEN 'month' ELSE 'all' END AS level,
+       COUNT(*) AS shifts, COUNT(cost) AS costed_shifts, CAST(SUM(cost) AS DECIMAL(28,2)) AS total_cost
+FROM shift_cost GROUP BY ROLLUP (date_trunc('month', shift_date)::DATE, department)"""

@@ -20,6 +20,8 @@ CASES = [
     (costing_jobs.shift_cost_reconciliation, costing.SHIFT_COST_RECONCILIATION_SQL, None),
     (costing_jobs.ingredient_requirements, costing.INGREDIENT_REQUIREMENTS_SQL, None),
     (costing_jobs.ingredient_where_used, costing.INGREDIENT_WHERE_USED_SQL, None),
+    (costing_jobs.shift_productivity, costing.SHIFT_PRODUCTIVITY_SQL, None),
+    (costing_jobs.department_month_costs, costing.DEPARTMENT_MONTH_COSTS_SQL, None),
     (report_jobs.recipe_composition, reports.RECIPE_COMPOSITION_SQL, ["produkt"]),
     (report_jobs.department_managers, reports.DEPARTMENT_MANAGERS_SQL, None),
     (report_jobs.department_manager_ids, reports.DEPARTMENT_MANAGER_IDS_SQL, None),
