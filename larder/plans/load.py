@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,30 +16,25 @@ def load_plant_tables(spark: SparkSession, path: str, out: str | None = None) ->
     the accepted rows as typed tables under ``out`` and the rejected distinct rows, with their
     rule names, under ``out/quarantine``. Returns table_name, rows_read, rows_loaded, rows_rejected.
 
-    Each table's checked rows are written once and its accepted rows read back from the written
-    table, which cuts the lineage before the children join against them. Rerunning with the same
-    ``out`` rewrites the same tables.
+    Each table's checked rows are kept (memory, then disk) for its two writes and its counts,
+    and its accepted rows are read back from the written table, which cuts the lineage before
+    the children join against them; a lost executor only recomputes its own partitions.
+    Rerunning with the same ``out`` rewrites the same tables.
     """
     raw = read_tables(spark, path)
     target = output_dir(spark, "load_plant_tables", out)
     accepted: dict[str, DataFrame] = {}
     stats = []
     for table in LOAD_ORDER:
-        checked_path = write_table(validate(table, raw[table], accepted), f"{target}/_checked", table)
-        checked = spark.read.parquet(checked_path)
+        checked = validate(table, raw[table], accepted).persist(StorageLevel.MEMORY_AND_DISK)
         clean = checked.where(F.size("rules") == 0).drop("_copies", "rules")
         accepted[table] = spark.read.parquet(write_table(clean, target, table))
         write_table(checked.where(F.size("rules") > 0), f"{target}/quarantine", table)
-        stats.append(checked.agg(
+        counts = checked.agg(
             F.sum("_copies").alias("rows_read"),
             F.count_if(F.size("rules") == 0).alias("rows_loaded"),
-            F.count_if(F.size("rules") > 0).alias("rows_rejected")).select(
-            F.lit(table).alias("table_name"),
-            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-              for c in ("rows_read", "rows_loaded", "rows_rejected")]))
-    report = stats[0]
-    for s in stats[1:]:
-        report = report.unionByName(s)
-    written = write_table(report, f"{target}/report", "load_report")
-    result = spark.read.parquet(written)
-    return result
+            F.count_if(F.size("rules") > 0).alias("rows_rejected")).collect()[0]
+        checked.unpersist()
+        stats.append((table, *[int(counts[c] or 0) for c in ("rows_read", "rows_loaded", "rows_rejected")]))
+    report = spark.createDataFrame(stats, "table_name string, rows_read long, rows_loaded long, rows_rejected long")
+    return spark.read.parquet(write_table(report, f"{target}/report", "load_report"))
