@@ -74,23 +74,29 @@ def _key_hash(prefix: str, spec: MergeSpec) -> F.Column:
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """node, comp: the smallest node of each node's component, for nodes of ``edges`` (u, v)."""
+    """node, comp: the smallest node of each node's component, for nodes of ``edges`` (u, v).
+
+    Each round lowers every label to the smallest label among its neighbours,
+    then jumps each node to its label's label (halving chains); the labels are
+    checkpointed every round, carrying the previous label so that convergence
+    is read from the checkpointed rows without another join.
+    """
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     both = both.where(F.col("u") != F.col("v")).distinct().checkpoint()
     labels = (both.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("_m"))
               .select("node", F.least("node", "_m").alias("comp")).checkpoint())
+    if labels.limit(1).count() == 0:
+        return labels
     for _ in range(max_rounds):
-        spread = (both.join(labels.select(F.col("node").alias("v"), F.col("comp").alias("_c")), "v")
-                  .groupBy(F.col("u").alias("node")).agg(F.min("_c").alias("_c")))
-        lowered = (labels.join(spread, "node", "left")
-                   .select("node", F.least("comp", F.coalesce("_c", "comp")).alias("comp")))
-        # Pointer jumping: adopt the label of one's label, halving chains each round.
+        lowest = (both.join(labels.select(F.col("node").alias("v"), F.col("comp").alias("_c")), "v")
+                  .groupBy(F.col("u").alias("node")).agg(F.min("_c").alias("_n")))
+        lowered = labels.join(lowest, "node").select("node", F.least("comp", "_n").alias("comp"),
+                                                      F.col("comp").alias("_old"))
         jumped = (lowered.join(lowered.select(F.col("node").alias("comp"), F.col("comp").alias("_cc")), "comp", "left")
-                  .select("node", F.least("comp", F.coalesce("_cc", "comp")).alias("comp")).checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("comp", "_old"), "node")
-                   .where(F.col("comp") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                  .select("node", F.least("comp", F.coalesce("_cc", "comp")).alias("comp"), "_old")
+                  .checkpoint())
+        labels = jumped.select("node", "comp")
+        if jumped.where(F.col("comp") != F.col("_old")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
