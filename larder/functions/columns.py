@@ -90,3 +90,15 @@ def random_letters(seed: int, length: int, *keys: str | Column) -> Column:
                     lambda i: F.char(F.lit(65) + F.pmod(F.xxhash64(F.lit(seed).cast("long"), i, *parts),
                                                         F.lit(26)))),
         "")
+
+
+def concat_text(*cols: str | Column) -> Column:
+    """Concatenation where a NULL part counts as empty text (never NULL as a whole)."""
+    return F.concat_ws("", *[_col(c).cast("string") for c in cols])
+
+
+def parse_date(c: str | Column) -> Column:
+    """A date from text written yyyy-MM-dd or dd.MM.yyyy (MM is the month); NULL when neither fits."""
+    text = F.trim(_col(c))
+    return F.coalesce(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")),
+                      F.try_to_timestamp(text, F.lit("dd.MM.yyyy"))).cast("date")
