@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -168,11 +168,27 @@ def invalid_production_rows(db: Db) -> DataFrame:
             .select("shift_date", "department", "recipe", "amount", "message"))
 
 
+def with_key_rows(rows: DataFrame, key: list[Column], weight: str | None = None,
+                  name: str = "_key_rows") -> DataFrame:
+    """Adds ``name``: how many rows (or the sum of ``weight``) share each row's key.
+
+    The counts are aggregated map-side and joined back on the key, so a key
+    holding a large share of the rows is collapsed before the shuffle and its
+    join is split by adaptive execution, where a window would put every row of
+    that key in one task.
+    """
+    names = [f"_key{i}" for i in range(len(key))]
+    keyed = rows.select("*", *[k.alias(n) for k, n in zip(key, names)])
+    amount = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = keyed.groupBy(*names).agg(amount.alias(name))
+    cond = reduce(lambda a, b: a & b, [keyed[n].eqNullSafe(counts[n]) for n in names])
+    return keyed.join(counts, cond, "inner").select(*rows.columns, counts[name])
+
+
 def normalize_shift_dates(db: Db) -> DataFrame:
     """Shifts with the date truncated to the day and the number of rows sharing the truncated key."""
-    w = Window.partitionBy("date_of_shift", "department")
-    return (db["shifts"].select(day("date_of_shift").alias("date_of_shift"), "department", "cost")
-            .withColumn("rows_for_key", F.count(F.lit(1)).over(w)))
+    shifts = db["shifts"].select(day("date_of_shift").alias("date_of_shift"), "department", "cost")
+    return with_key_rows(shifts, [F.col("date_of_shift"), F.col("department")], name="rows_for_key")
 
 
 # Rules of the integrity report, per table, as row-level conditions.
@@ -203,8 +219,7 @@ def table_violations(db: Db, table: str) -> DataFrame:
     cols = db[table].columns
     flags = [F.when(cond, F.lit(name)) for name, cond in _row_rules(table)]
     key = KEYS[table]
-    rows = rows.withColumn("_key_rows",
-                           F.sum("_copies").over(Window.partitionBy(*[key_column(table, c) for c in key])))
+    rows = with_key_rows(rows, [key_column(table, c) for c in key], "_copies")
     flags.append(F.when(F.col("_key_rows") > 1, F.lit("duplicate_key")))
     for i, fk in enumerate(FOREIGN_KEYS):
         if fk.child == table:

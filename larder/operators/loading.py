@@ -13,16 +13,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.integrity import _row_rules
+from larder.operators.integrity import _row_rules, with_key_rows
 from larder.schema import DATE_COLUMNS, FOREIGN_KEYS, KEYS
 
-# Columns each table's rows are hashed on: a prefix of its key, and for production also its
-# foreign key to shifts.
-CLUSTER_BY = {"production": ["shift_date", "department"]}
-
 # Load order: every parent before its children.
 LOAD_ORDER = ["employees", "departments", "shifts", "recipes", "ingredients", "ingredients_in_recipes",
               "production", "workers_on_shifts"]
@@ -41,12 +37,9 @@ def validate(table: str, raw: DataFrame, accepted: Mapping[str, DataFrame]) -> D
     (empty when the row is accepted). ``accepted`` holds the already accepted parent tables."""
     rows = truncate_dates(raw, table)
     cols = rows.columns
-    # One hash partitioning serves the collapse of copies, the key check and (for production)
-    # the join with the shift key, so the table's rows cross the network once.
-    rows = rows.repartition(*CLUSTER_BY.get(table, KEYS[table]))
     rows = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     flags = [F.when(cond, F.lit(name)) for name, cond in _row_rules(table)]
-    rows = rows.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*KEYS[table])))
+    rows = with_key_rows(rows, [F.col(c) for c in KEYS[table]])
     flags.append(F.when(F.col("_key_rows") > 1, F.lit("duplicate_key")))
     for i, fk in enumerate(FOREIGN_KEYS):
         if fk.child != table:

@@ -23,7 +23,12 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_num",
     """Adds ``name``: 1..n in the given order, without gaps or repeats, computed in parallel."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Rows equal in the order key are interchangeable; a tiebreak taken from the input position
+    # spreads a heavily repeated key over several range partitions instead of one.
+    tie = F.monotonically_increasing_id().alias("_tie")
+    ordered = [*order, F.col("_tie").asc()]
+    tagged = (df.select("*", tie).repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
+              .drop("_tie")
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
     # monotonically_increasing_id is (partition index << 33) + position in the partition.
