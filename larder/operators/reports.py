@@ -194,9 +194,8 @@ def production_after(db: Db, after: str | dt.date = "2026-12-01") -> DataFrame:
     The comparison is on the timestamp itself (midnight of the next day or
     later), which is the same rows and lets the bound reach the Parquet scan.
     """
-    bound = F.lit(dt.datetime.combine(
-        (dt.date.fromisoformat(after) if isinstance(after, str) else after) + dt.timedelta(days=1),
-        dt.time())).cast("timestamp_ntz")
+    next_day = (dt.date.fromisoformat(after) if isinstance(after, str) else after) + dt.timedelta(days=1)
+    bound = F.lit(f"{next_day.isoformat()} 00:00:00").cast("timestamp_ntz")
     return db["production"].where(F.col("shift_date") >= bound)
 
 
