@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from larder.functions import day, exact_unit_cost, money_text
 from larder.operators.costing import WAGE, unit_costs
 from larder.operators.joins import broadcast_if_small
+from larder.operators.ordering import previous_in_key
 
 Db = Mapping[str, DataFrame]
 
@@ -161,10 +162,14 @@ def apply_price_updates(db: Db) -> tuple[DataFrame, DataFrame]:
 
 
 def price_audit_rows(accepted: DataFrame) -> DataFrame:
-    """seq, name, old_price, new_price, message from accepted updates carrying ``_given``."""
-    w = Window.partitionBy("name").orderBy("seq")
-    old = F.coalesce(F.lag("price_per_unit").over(w), F.when(F.row_number().over(w) == 1, F.col("_given")))
-    rows = accepted.select("seq", "name", old.alias("old_price"), F.col("price_per_unit").alias("new_price"))
+    """seq, name, old_price, new_price, message from accepted updates carrying ``_given``.
+
+    The previous price of an ingredient is looked up within ranges of seq (see
+    ``previous_in_key``), so a much-updated ingredient does not land in one task.
+    """
+    linked = previous_in_key(accepted, "name", "seq", "price_per_unit")
+    old = F.when(F.col("_first_of_key"), F.col("_given")).otherwise(F.col("_previous"))
+    rows = linked.select("seq", "name", old.alias("old_price"), F.col("price_per_unit").alias("new_price"))
     message = F.concat(F.lit("Price of "), F.col("name"), F.lit(" has changed from "),
                        F.coalesce(money_text("old_price"), F.lit("")), F.lit(" to "), money_text("new_price"))
     return rows.select("seq", "name", F.col("old_price").cast("decimal(6,2)").alias("old_price"),
@@ -190,17 +195,35 @@ def recipe_cost_changes(db: Db) -> DataFrame:
 
 # ---------------------------------------------------------------- as-of pricing
 
-def price_intervals(accepted: DataFrame) -> DataFrame:
+def price_intervals(accepted: DataFrame, ranges: int | None = None) -> DataFrame:
     """Validity intervals of accepted prices per ingredient: name, valid_from, valid_to (NULL = open),
     price. From each distinct changed_at on, the price in force is that of the update with the
-    greatest seq among those made at or before it."""
-    by_time = Window.partitionBy("name").orderBy("changed_at").rangeBetween(Window.unboundedPreceding, 0)
-    stamps = accepted.select("name", "changed_at", F.max("seq").over(by_time).alias("_in_force"))
-    stamps = stamps.groupBy("name", "changed_at").agg(F.max("_in_force").alias("_in_force"))
-    nxt = Window.partitionBy("name").orderBy("changed_at")
-    stamps = stamps.withColumn("valid_to", F.lead("changed_at").over(nxt))
+    greatest seq among those made at or before it.
+
+    The running maximum and the next change time are computed inside ranges of days and carried
+    across ranges through a per-range summary, so one much-updated ingredient is spread over its
+    ranges instead of one task.
+    """
+    n = ranges or 4 * int(accepted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stamps = accepted.groupBy("name", "changed_at").agg(F.max("seq").alias("_top"))
+    days = stamps.agg(F.min(F.to_date("changed_at")).alias("_lo"), F.max(F.to_date("changed_at")).alias("_hi"))
+    lo = days.select("_lo").scalar()
+    width = days.select(F.greatest(F.lit(1), F.ceil((F.datediff("_hi", "_lo") + 1) / n))).scalar()
+    stamps = stamps.withColumn("_range", F.floor(F.datediff(F.to_date("changed_at"), lo) / width))
+    inside = Window.partitionBy("name", "_range").orderBy("changed_at")
+    stamps = (stamps.withColumn("_run", F.max("_top").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_next", F.lead("changed_at").over(inside)))
+    across = Window.partitionBy("name").orderBy("_range")
+    summary = (stamps.groupBy("name", "_range")
+               .agg(F.max("_top").alias("_range_top"), F.min("changed_at").alias("_range_first"))
+               .select("name", "_range",
+                       F.max("_range_top").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+                       F.lead("_range_first").over(across).alias("_following")))
+    linked = stamps.join(summary, ["name", "_range"]).select(
+        "name", "changed_at", F.greatest("_run", F.coalesce("_carry", "_run")).alias("_in_force"),
+        F.coalesce("_next", "_following").alias("valid_to"))
     prices = accepted.select(F.col("seq").alias("_in_force"), "price_per_unit")
-    return (stamps.join(prices, "_in_force")
+    return (linked.join(prices, "_in_force")
             .select("name", F.col("changed_at").alias("valid_from"), "valid_to",
                     F.col("price_per_unit").alias("price")))
 

@@ -92,3 +92,31 @@ FROM shifts"""
 NTH_RECIPE_BY_NAME_SQL = """
 SELECT row_num, name FROM (SELECT ROW_NUMBER() OVER (ORDER BY name) AS row_num, name FROM recipes)
 WHERE row_num IN (1)"""
+
+
+def previous_in_key(df: DataFrame, key: str, order: str, value: str, name: str = "_previous",
+                    first: str = "_first_of_key", buckets: int | None = None) -> DataFrame:
+    """Adds ``name``: ``value`` of the previous row with the same ``key`` in ``order`` (unique per
+    key), and ``first``: whether the row is its key's first.
+
+    Rows are cut into ranges of ``order`` (``buckets`` ranges over the whole span, 4x the shuffle
+    partitions by default) and the previous row is looked up inside each (key, range); each
+    range's last value is carried to the next range of the key through a per-range summary. A
+    key holding a large share of the rows is thus spread over its ranges instead of one task.
+    """
+    n = buckets or 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    span = df.agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+    lo = span.select("_lo").scalar()
+    width = span.select(F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / n))).scalar()
+    ranged = df.withColumn("_range", F.floor((F.col(order) - lo) / width))
+    inside = Window.partitionBy(key, "_range").orderBy(order)
+    ranged = (ranged.withColumn("_prev", F.lag(value).over(inside))
+              .withColumn("_head", F.row_number().over(inside) == 1))
+    summary = ranged.groupBy(key, "_range").agg(F.max_by(value, order).alias("_last"))
+    across = Window.partitionBy(key).orderBy("_range")
+    summary = summary.select(key, "_range", F.lag("_last").over(across).alias("_carry"),
+                             (F.row_number().over(across) == 1).alias("_first_range"))
+    return (ranged.join(summary, [key, "_range"])
+            .withColumn(name, F.when(F.col("_head"), F.col("_carry")).otherwise(F.col("_prev")))
+            .withColumn(first, F.col("_head") & F.col("_first_range"))
+            .drop("_range", "_prev", "_head", "_carry", "_first_range"))

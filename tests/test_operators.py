@@ -79,3 +79,28 @@ def test_insert_rows_keeps_null_amount_rows(spark):
     new = load_rows(spark, "ingredients_in_recipes", [{"recipe": "kaszanka", "ingredient": "kasza"}])
     out = mutations.insert_rows(db, "ingredients_in_recipes", new)
     assert out["table"].count() == 1 and out["rejected"].count() == 0
+
+
+def test_previous_in_key_across_ranges(spark):
+    # Made-up series: one key with many rows spread over many ranges, one key with a single row.
+    rows = [("hot", s, s * 10) for s in range(1, 400, 3)] + [("cold", 50, 7)]
+    df = spark.createDataFrame(rows, "k string, s long, v long")
+    got = {(r["k"], r["s"]): (r["_previous"], r["_first_of_key"])
+           for r in ordering.previous_in_key(df, "k", "s", "v", buckets=17).collect()}
+    hot = sorted(s for k, s, _ in rows if k == "hot")
+    assert got[("hot", hot[0])] == (None, True)
+    assert all(got[("hot", b)] == (a * 10, False) for a, b in zip(hot, hot[1:]))
+    assert got[("cold", 50)] == (None, True)
+
+
+def test_price_intervals_follow_greatest_seq_across_ranges(spark):
+    from larder.operators.changes import price_intervals
+    # Made-up price history: seq 3 is made after seq 5, so seq 5's price stays in force.
+    day = [dt.datetime(2027, 1, d) for d in (1, 5, 9, 20)]
+    rows = [(1, "kasza", D("1.00"), day[0]), (5, "kasza", D("5.00"), day[1]),
+            (3, "kasza", D("3.00"), day[2]), (7, "kasza", D("7.00"), day[3]), (2, "krew", D("2.00"), day[1])]
+    df = spark.createDataFrame(rows, "seq long, name string, price_per_unit decimal(6,2), changed_at timestamp_ntz")
+    got = sorted(tuple(r) for r in price_intervals(df, ranges=4).collect())
+    assert got == [("kasza", day[0], day[1], D("1.00")), ("kasza", day[1], day[2], D("5.00")),
+                   ("kasza", day[2], day[3], D("5.00")), ("kasza", day[3], None, D("7.00")),
+                   ("krew", day[1], None, D("2.00"))]
