@@ -54,7 +54,14 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
 
 def profile_table(df: DataFrame, table: str, approximate: bool = False, rsd: float = 0.015) -> DataFrame:
     """One row per column: rows, nulls, distinct (exact or approximate), and for the exact profile
-    min and max as text."""
+    min and max as text.
+
+    Rows, NULLs, minima, maxima and approximate distinct counts come from one
+    aggregation pass. Exact distinct counts are one small aggregation per
+    column (each reads only its own column of the Parquet files, so together
+    they read what one scan would), which avoids multiplying every row by the
+    number of columns as a combined distinct aggregation does.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     fields = df.schema.fields
     for i, f in enumerate(fields):
@@ -63,8 +70,7 @@ def profile_table(df: DataFrame, table: str, approximate: bool = False, rsd: flo
         if approximate:
             aggs.append(F.approx_count_distinct(c, rsd).alias(f"_dist{i}"))
         else:
-            aggs += [F.count_distinct(c).alias(f"_dist{i}"), F.min(c).alias(f"_min{i}"),
-                     F.max(c).alias(f"_max{i}")]
+            aggs += [F.min(c).alias(f"_min{i}"), F.max(c).alias(f"_max{i}")]
     wide = df.agg(*aggs)
     rows = []
     for i, f in enumerate(fields):
@@ -73,11 +79,18 @@ def profile_table(df: DataFrame, table: str, approximate: bool = False, rsd: flo
         if approximate:
             parts.append(F.col(f"_dist{i}").cast("long").alias("approx_distinct"))
         else:
-            parts += [F.col(f"_dist{i}").cast("long").alias("distinct_values"),
-                      value_text(F.col(f"_min{i}"), f.dataType).alias("min_value"),
+            parts += [value_text(F.col(f"_min{i}"), f.dataType).alias("min_value"),
                       value_text(F.col(f"_max{i}"), f.dataType).alias("max_value")]
         rows.append(F.struct(*parts))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    stats = wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    if approximate:
+        return stats
+    distinct = _union_all([
+        df.select(F.col(f.name).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+        .agg(F.count(F.lit(1)).alias("distinct_values")).select(F.lit(f.name).alias("column_name"), "distinct_values")
+        for f in fields])
+    return (stats.join(F.broadcast(distinct), "column_name")
+            .select("table_name", "column_name", "rows", "nulls", "distinct_values", "min_value", "max_value"))
 
 
 def table_profile(db: Db) -> DataFrame:
