@@ -231,9 +231,10 @@ def table_violations(db: Db, table: str) -> DataFrame:
         bridge = db["ingredients_in_recipes"].select(F.col("recipe").alias("_b_recipe")).distinct()
         rows = (rows.join(bridge.withColumn("_has_bridge", F.lit(True)), F.col("recipe") == F.col("_b_recipe"),
                           "left").withColumn("_has_bridge", F.coalesce("_has_bridge", F.lit(False))))
+    rules = rows.withColumn("_rules", F.array_distinct(F.array_compact(F.array(*flags))))
+    offending = rules.where(F.size("_rules") > 0)
     text = row_text(db[table].select(*cols))
-    exploded = rows.select(text.alias("row_text"), "_copies",
-                           F.explode(F.array_distinct(F.array_compact(F.array(*flags)))).alias("rule"))
+    exploded = offending.select(text.alias("row_text"), "_copies", F.explode("_rules").alias("rule"))
     return (exploded.groupBy("rule", "row_text").agg(F.sum("_copies").alias("copies"))
             .select(F.lit(table).alias("table_name"), "rule", "row_text", "copies"))
 
