@@ -1,29 +1,24 @@
-"""JDBC slicing: the read predicates cover every key exactly once (no database is contacted)."""
+"""JDBC slicing: the read predicates cover every key exactly once (no database server is contacted;
+the predicates are evaluated by DuckDB in this process)."""
 
 from __future__ import annotations
 
-from larder.sources.jdbc import read_options, text_slices
-
+import duckdb
 
-def _matches(pred: str, value):
-    v = value
-    clauses = pred.replace("recipe", "v")
-    if "IS NULL" in clauses:
-        left, _ = clauses.split(" OR ")
-        return v is None or eval(left.replace("AND", "and").replace("'", "'"), {"v": v})
-    if v is None:
-        return False
-    if clauses == "1 = 1":
-        return True
-    return eval(clauses.replace("AND", "and"), {"v": v})
+from larder.sources.jdbc import read_options, text_slices
 
 
 def test_text_slices_cover_each_value_once():
     preds = text_slices("recipe", 6)
     assert len(preds) == 6
-    # Made-up keys for the test, including odd ones: empty text, symbols, accents, NULL.
-    for value in ["", " lead", "0", "Z", "a", "house sausage classic", "żurek", "~", None]:
-        assert sum(_matches(p, value) for p in preds) == 1, value
+    # Made-up keys for the test, including odd ones: empty text, symbols, accents, digits, NULL.
+    values = ["", " lead", "0", "9z", "Z", "a", "house sausage classic", "żurek", "~", None]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE keys (recipe VARCHAR)")
+    con.executemany("INSERT INTO keys VALUES (?)", [(v,) for v in values])
+    hits = " + ".join(f"CAST(COALESCE({p}, FALSE) AS INTEGER)" for p in preds)
+    counts = con.execute(f"SELECT recipe, {hits} FROM keys").fetchall()
+    assert all(n == 1 for _, n in counts), counts
 
 
 def test_credentials_only_when_given():
