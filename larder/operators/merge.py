@@ -233,7 +233,9 @@ def merge_changes(snapshot: DataFrame, changes: DataFrame, spec: MergeSpec,
     spark = snapshot.sparkSession
     work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    images = change_images(changes, spec, pre_reason)
+    # The images feed the key graph, the touched keys and the replay: checkpoint them once so
+    # the de-duplication of the feed is not repeated for each use.
+    images = change_images(changes, spec, pre_reason).checkpoint()
     touched = key_components(images)
     rows = snapshot_rows(snapshot, spec)
     untouched = rows.join(touched, "node", "left_anti").drop("node")
