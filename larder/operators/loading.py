@@ -23,6 +23,12 @@ from larder.schema import DATE_COLUMNS, FOREIGN_KEYS, KEYS
 LOAD_ORDER = ["employees", "departments", "shifts", "recipes", "ingredients", "ingredients_in_recipes",
               "production", "workers_on_shifts"]
 
+# The accepted tables each table's checks read: its foreign keys' parents, and for production
+# the recipe rows that give a recipe its unit cost.
+PARENTS = {t: sorted({fk.parent for fk in FOREIGN_KEYS if fk.child == t}
+                     | ({"ingredients_in_recipes"} if t == "production" else set()))
+           for t in LOAD_ORDER}
+
 
 def truncate_dates(df: DataFrame, table: str) -> DataFrame:
     """The table with its date column as a DATE (time of day dropped, no zone applied)."""

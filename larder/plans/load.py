@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.loading import LOAD_ORDER, validate
+from larder.operators.loading import LOAD_ORDER, PARENTS, validate
 from larder.plans._output import output_dir
 from larder.sources import read_tables, write_table
 
@@ -16,25 +18,35 @@ def load_plant_tables(spark: SparkSession, path: str, out: str | None = None) ->
     the accepted rows as typed tables under ``out`` and the rejected distinct rows, with their
     rule names, under ``out/quarantine``. Returns table_name, rows_read, rows_loaded, rows_rejected.
 
-    Each table's checked rows are kept (memory, then disk) for its two writes and its counts,
-    and its accepted rows are read back from the written table, which cuts the lineage before
-    the children join against them; a lost executor only recomputes its own partitions.
-    Rerunning with the same ``out`` rewrites the same tables.
+    A table is validated as soon as its parents are accepted; tables whose parents are done run
+    as concurrent Spark jobs. Each table's checked rows are kept (memory, then disk) for its two
+    writes and its counts, and its accepted rows are read back from the written table, which
+    cuts the lineage before the children join against them; a lost executor only recomputes its
+    own partitions. Rerunning with the same ``out`` rewrites the same tables.
     """
     raw = read_tables(spark, path)
     target = output_dir(spark, "load_plant_tables", out)
     accepted: dict[str, DataFrame] = {}
-    stats = []
-    for table in LOAD_ORDER:
+    futures: dict[str, Future] = {}
+
+    def load_one(table: str) -> tuple:
+        for parent in PARENTS[table]:
+            futures[parent].result()
         checked = validate(table, raw[table], accepted).persist(StorageLevel.MEMORY_AND_DISK)
         clean = checked.where(F.size("rules") == 0).drop("_copies", "rules")
-        accepted[table] = spark.read.parquet(write_table(clean, target, table))
+        written = spark.read.parquet(write_table(clean, target, table))
         write_table(checked.where(F.size("rules") > 0), f"{target}/quarantine", table)
         counts = checked.agg(
             F.sum("_copies").alias("rows_read"),
             F.count_if(F.size("rules") == 0).alias("rows_loaded"),
             F.count_if(F.size("rules") > 0).alias("rows_rejected")).collect()[0]
         checked.unpersist()
-        stats.append((table, *[int(counts[c] or 0) for c in ("rows_read", "rows_loaded", "rows_rejected")]))
+        accepted[table] = written
+        return (table, *[int(counts[c] or 0) for c in ("rows_read", "rows_loaded", "rows_rejected")])
+
+    with ThreadPoolExecutor(max_workers=len(LOAD_ORDER)) as pool:
+        for table in LOAD_ORDER:
+            futures[table] = pool.submit(load_one, table)
+        stats = [futures[t].result() for t in LOAD_ORDER]
     report = spark.createDataFrame(stats, "table_name string, rows_read long, rows_loaded long, rows_rejected long")
     return spark.read.parquet(write_table(report, f"{target}/report", "load_report"))
