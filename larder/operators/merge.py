@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions import day
+from larder.operators.joins import broadcast_if_small
 from larder.session import work_dir
 
 # Reasons recorded with rejected changes.
@@ -236,7 +237,9 @@ def merge_changes(snapshot: DataFrame, changes: DataFrame, spec: MergeSpec,
     # The images feed the key graph, the touched keys and the replay: checkpoint them once so
     # the de-duplication of the feed is not repeated for each use.
     images = change_images(changes, spec, pre_reason).checkpoint()
-    touched = key_components(images)
+    # The changed keys are usually far fewer than the snapshot's rows: broadcast them (after
+    # counting) so the snapshot is filtered where it is read instead of shuffled by key.
+    touched = broadcast_if_small(key_components(images))
     rows = snapshot_rows(snapshot, spec)
     untouched = rows.join(touched, "node", "left_anti").drop("node")
     passthrough = untouched.select(F.lit("row").alias("_kind"), F.lit(None).cast("long").alias("seq"),
