@@ -25,7 +25,7 @@ from larder.llm.columnar import mix, slices, span_hashes, text_bytes
 LEAST = 50
 _GRAM = 8
 _STEP = LEAST - _GRAM + 1  # windows hold this many 8-byte grams
-_BUCKET_BYTES = 5 << 20
+_BUCKET_BYTES = 2 << 20
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -197,6 +197,25 @@ def earlier_repeats(common: np.ndarray, docs: np.ndarray, left: np.ndarray) -> l
     return found
 
 
+def _hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each stretch and the smallest gram of its windows, for stretches that lie end to end.
+
+    Worked out for about a megabyte at a time, as either takes many times the text's memory.
+    """
+    contents, smallest = [], []
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(1 << 20, len(data), 1 << 20)), len(ends)))
+    first = 0
+    for last in cuts[cuts > 0].tolist():
+        begin = int(ends[first - 1]) if first else 0
+        stop = ends[first:last] - begin
+        start = np.append(0, stop[:-1])
+        some = data[begin:begin + int(stop[-1])]
+        contents.append(span_hashes(some, start, stop))
+        smallest.append(np.minimum.reduceat(_grams(some), np.stack([start, start + _STEP], axis=1).ravel())[::2])
+        first = last
+    return np.concatenate(contents), np.concatenate(smallest)
+
+
 def _repeats_of_bucket(rows: pa.Table) -> pa.Table:
     """Spans of one bucket's stretches that an earlier document holds too."""
     unpack = zstandard.ZstdDecompressor().decompress
@@ -208,11 +227,10 @@ def _repeats_of_bucket(rows: pa.Table) -> pa.Table:
         data = np.frombuffer(text, np.uint8)
         ends = np.cumsum(sizes)
         starts = ends - sizes
-        first, number = _first_of_each(span_hashes(data, starts, ends), docs)
+        contents, smallest = _hashes(data, ends)
+        first, number = _first_of_each(contents, docs)
         again = docs > docs[first][number]  # the whole stretch repeats: one interval of equal suffixes
         spans.append(np.stack([docs[again], at[again], (at + sizes)[again]]))
-        grams = _grams(data)
-        smallest = np.minimum.reduceat(grams, np.stack([starts, starts + _STEP], axis=1).ravel())[::2]
         first, number = _first_of_each(smallest, docs)
         shared = np.bincount(number, (docs > docs[first][number]) & ~again) > 0
         some = np.flatnonzero(shared[number] & ~again)
