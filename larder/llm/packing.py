@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,28 +28,47 @@ from larder.llm.columnar import slices, stored
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 ITEM = "struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long>"
 WELL_FILLED = 0.97
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 1_500_000
+# Marks after a letter or digit and before a space are tokens of their own.
+_MARK = re.compile(r"(?<=[a-z0-9ß-öø-ÿ])([.,]) ")
+
+
+def _words(text: str) -> list[str]:
+    """Parts of a text whose ids in a row are the text's, alike in either case where that is safe.
+
+    The final form of sigma, a dotted capital I and special tokens depend on case.
+    """
+    if "<" not in text and "Σ" not in text and "İ" not in text:
+        text = text.lower()
+    return _MARK.sub(r" \1 ", text.replace("\n", " ")).split(" ")
 
 
 class WordEncoder:
     """Token ids of texts, remembering those of words seen before.
 
-    The tokenizer must treat spaces and line breaks as plain separators, so
-    that a text's ids are those of its space-separated parts in a row.
+    The tokenizer must ignore case and white space and keep words, digits and runs of
+    other characters apart, so that a text's ids are those of its words in a row.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {"": b""}
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as one text; each token belongs to the word it starts in."""
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        sizes = np.array([len(word) + 1 for word in words])
+        begin = np.array([offset for offset, _ in encoded.offsets], np.int64)
+        cuts = 4 * np.searchsorted(begin, np.append(0, np.cumsum(sizes)))
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        self.known.update((word, ids[a:b]) for word, a, b in zip(words, cuts.tolist(), cuts[1:].tolist()))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in parts for word in words if word not in self.known})
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for word, encoded in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+        parts = [_words(text) for text in texts]
+        new = list(set().union(*parts).difference(self.known))
+        for at in range(0, len(new), 1000):
+            self._learn(new[at:at + 1000])
         out = [b"".join(map(self.known.__getitem__, words)) for words in parts]
         if len(self.known) > _CACHED_WORDS:
             self.known = {"": b""}
