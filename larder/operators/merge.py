@@ -12,7 +12,7 @@ one key to another, which links the two keys. So:
    must be replayed together;
 2. snapshot rows whose key no change names pass through untouched;
 3. the remaining snapshot rows and the changes are shuffled by component and
-   sorted by (component, snapshot first, seq); ``mapInPandas`` then replays
+   sorted by (component, snapshot first, seq); ``mapInArrow`` then replays
    each component with a small in-memory state (the rows of its keys).
 
 A component holds only the keys linked by moving updates (a handful in
@@ -26,10 +26,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from larder.functions import day
 from larder.operators.joins import broadcast_if_small
@@ -109,34 +110,39 @@ def _replay_schema(spec: MergeSpec, row_types: dict[str, T.DataType]) -> T.Struc
     return T.StructType(fields)
 
 
-def _replayer(spec: MergeSpec):
+def _replayer(spec: MergeSpec, schema: pa.Schema):
     key_n = len(spec.key)
     cols = spec.columns
 
-    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: dict[tuple, list] = {}
         current = None
         out: list[tuple] = []
 
+        def packed() -> pa.RecordBatch:
+            columns = zip(*out) if out else [[]] * len(schema)
+            return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
+
         def flush():
             for key, values in state.items():
                 for v in values:
                     out.append(("row", None, None) + key + v)
             state.clear()
 
-        for pdf in batches:
-            data = {c: pdf[c].tolist() for c in pdf.columns}
-            for i in range(len(pdf)):
+        for batch in batches:
+            # Python values keep integers exact beside NULLs.
+            data = {c: batch.column(c).to_pylist() for c in batch.schema.names}
+            for i in range(batch.num_rows):
                 comp = data["_comp"][i]
                 if comp != current:
                     flush()
                     current = comp
-                a_row = tuple(None if pd.isna(x) else x for x in (data[f"a_{c}"][i] for c in cols))
+                a_row = tuple(data[f"a_{c}"][i] for c in cols)
                 if data["_ord"][i] == 0:
                     state.setdefault(a_row[:key_n], []).append(a_row[key_n:])
                     continue
                 op, seq, reason = data["op"][i], data["seq"][i], data["_reason"][i]
-                b_row = tuple(None if pd.isna(x) else x for x in (data[f"b_{c}"][i] for c in cols))
+                b_row = tuple(data[f"b_{c}"][i] for c in cols)
                 has_before = data["_has_before"][i]
                 has_after = data["_has_after"][i]
                 if reason is None and op in ("U", "D"):
@@ -163,10 +169,10 @@ def _replayer(spec: MergeSpec):
                 if op in ("I", "U"):
                     state.setdefault(a_row[:key_n], []).append(a_row[key_n:])
             if len(out) >= 10000:
-                yield pd.DataFrame(out, columns=["_kind", "seq", "reason", *cols])
+                yield packed()
                 out = []
         flush()
-        yield pd.DataFrame(out, columns=["_kind", "seq", "reason", *cols])
+        yield packed()
 
     return replay
 
@@ -219,8 +225,9 @@ def replay_groups(rows: DataFrame, images: DataFrame, touched: DataFrame, spec:
                        *[F.lit(None).cast(row_types[c]).alias(f"b_{c}") for c in spec.columns],
                        *[F.col(c).alias(f"a_{c}") for c in spec.columns]))
     replay_in = engaged.unionByName(ch.select(*engaged.columns))
+    schema = _replay_schema(spec, row_types)
     return (replay_in.repartition(partitions, "_comp").sortWithinPartitions("_comp", "_ord", "seq")
-            .mapInPandas(_replayer(spec), _replay_schema(spec, row_types)))
+            .mapInArrow(_replayer(spec, to_arrow_schema(schema)), schema))
 
 
 def merge_changes(snapshot: DataFrame, changes: DataFrame, spec: MergeSpec,

@@ -2,7 +2,7 @@
 
 A global ``row_number()`` over an unpartitioned window runs in one task.
 ``number_rows`` instead range-partitions the rows on the order key, sorts
-each partition, counts the rows per partition (one small row per
+each partition, checkpoints them, counts the rows per partition (one small row per
 partition), and adds each partition's running offset to the row's position
 in its partition: the numbering is spread over all tasks and only the
 per-partition counts, bounded by the partition count, are broadcast.
@@ -15,6 +15,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import work_dir
+
 Db = Mapping[str, DataFrame]
 
 
@@ -31,6 +33,10 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_num",
               .drop("_tie")
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
+    # The boundaries of a range shuffle are sampled anew whenever it runs, so the rows and
+    # their counts must come from one run of it.
+    work_dir(spark)
+    tagged = tagged.checkpoint()
     # monotonically_increasing_id is (partition index << 33) + position in the partition.
     local = F.col("_local") - F.shiftleft(F.col("_pid").cast("long"), 33)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

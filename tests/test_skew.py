@@ -24,7 +24,7 @@ def skewed(sf0001, tmp_path_factory):
     recipe on one shift (varying amounts, some exact copies), as many as all other rows together."""
     folder = tmp_path_factory.mktemp("skewed")
     for name in ALL_TABLES:
-        shutil.copy(f"{sf0001}/{name}.parquet", folder / f"{name}.parquet")
+        shutil.copyfile(f"{sf0001}/{name}.parquet", folder / f"{name}.parquet")
     prod = pq.read_table(f"{sf0001}/production.parquet")
     n = prod.num_rows
     hot = pa.table({
