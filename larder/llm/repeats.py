@@ -25,16 +25,17 @@ from larder.llm.columnar import mix, slices, span_hashes, text_bytes
 LEAST = 50
 _GRAM = 8
 _STEP = LEAST - _GRAM + 1  # windows hold this many 8-byte grams
-_BUCKET_BYTES = 2 << 20
+_BUCKET_BYTES = 3 << 20
+_MOST_WINDOWS = 256  # longer stretches are cut, so that their suffixes stay short
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
-    """A hash of the 8 bytes from each position on (fewer at the end)."""
+    """The 8 bytes from each position on (fewer at the end) as numbers of scrambled order."""
     padded = np.append(data, np.zeros(2 * _GRAM, np.uint8))
     out = np.empty(-(-len(data) // _GRAM) * _GRAM, np.uint64)
     for i in range(_GRAM):
         out[i::_GRAM] = np.frombuffer(padded[i:i + len(out)].tobytes(), np.uint64)
-    return mix(out[:len(data)])
+    return out[:len(data)] * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _smallest(grams: np.ndarray) -> np.ndarray:
@@ -62,7 +63,12 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     edge = np.append(np.flatnonzero(new | np.append(True, inside[1:] != inside[:-1])), len(smallest))
     starts, ends = edge[:-1], edge[1:]
     held = inside[starts]
-    return starts[held], ends[held] + LEAST - 1, smallest[starts[held]]
+    starts, ends = starts[held], ends[held]
+    parts = -(-(ends - starts) // _MOST_WINDOWS)
+    last = np.cumsum(parts)
+    cut = np.repeat(starts, parts) + (np.arange(parts.sum()) - np.repeat(last - parts, parts)) * _MOST_WINDOWS
+    ends = np.minimum(cut + _MOST_WINDOWS, np.repeat(ends, parts))
+    return cut, ends + LEAST - 1, smallest[cut]
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -127,16 +133,11 @@ def _deal(buckets: int):
     return deal
 
 
-def suffix_array(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stretches' suffixes of at least ``LEAST`` bytes in the order of their first ``LEAST`` bytes and beyond.
+def suffix_array(text: bytes, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes ``text[at:end]``, and the length of the prefix each has in common with the one before it.
 
-    Returns each suffix's stretch, its offset there, and the length of the prefix it has
-    in common with the suffix before it (0 for the first).
+    The first has 0 in common.
     """
-    windows = ends - starts - LEAST + 1
-    owner = np.repeat(np.arange(len(starts)), windows)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-    at, end = starts[owner] + offset, ends[owner]
     suffixes = [text[a:z] for a, z in zip(at.tolist(), end.tolist())]
     order = np.array(sorted(range(len(suffixes)), key=suffixes.__getitem__), np.int64)
     at, end = at[order], end[order]
@@ -149,7 +150,7 @@ def suffix_array(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
         alive = alive[data[at[alive] + depth] == data[at[alive - 1] + depth]]
         depth += 1
         common[alive] = depth
-    return owner[order], offset[order], common
+    return order, common
 
 
 def earlier_repeats(common: np.ndarray, docs: np.ndarray, left: np.ndarray) -> list[tuple[int, int]]:
@@ -198,22 +199,51 @@ def earlier_repeats(common: np.ndarray, docs: np.ndarray, left: np.ndarray) -> l
 
 
 def _hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each stretch and the smallest gram of its windows, for stretches that lie end to end.
+    """The hash of each stretch and of each of its windows, for stretches that lie end to end.
 
     Worked out for about a megabyte at a time, as either takes many times the text's memory.
     """
-    contents, smallest = [], []
+    contents, windows = [], []
     cuts = np.unique(np.append(np.searchsorted(ends, np.arange(1 << 20, len(data), 1 << 20)), len(ends)))
     first = 0
     for last in cuts[cuts > 0].tolist():
         begin = int(ends[first - 1]) if first else 0
         stop = ends[first:last] - begin
         start = np.append(0, stop[:-1])
-        some = data[begin:begin + int(stop[-1])]
-        contents.append(span_hashes(some, start, stop))
-        smallest.append(np.minimum.reduceat(_grams(some), np.stack([start, start + _STEP], axis=1).ravel())[::2])
+        at = _window_places(start, stop)
+        hashes = span_hashes(data[begin:begin + int(stop[-1])], np.append(start, at), np.append(stop, at + LEAST))
+        contents.append(hashes[:len(start)])
+        windows.append(hashes[len(start):])
         first = last
-    return np.concatenate(contents), np.concatenate(smallest)
+    return np.concatenate(contents), np.concatenate(windows)
+
+
+def _window_places(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where each window of each stretch starts."""
+    windows = ends - starts - LEAST + 1
+    return np.arange(int(windows.sum())) + np.repeat(starts - np.cumsum(windows) + windows, windows)
+
+
+def _repeat_starts(hashes: np.ndarray, stretch: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Places of the windows that several documents hold and that do not all follow the same window.
+
+    Only there can a maximal repeat start. Windows of a stretch stand in a row; ``docs`` has each stretch's document.
+    """
+    ordered = np.sort(hashes)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(repeated):
+        return np.zeros(0, np.int64)
+    maybe = np.zeros(1 << 22, bool)  # by the upper bits, so that few hashes need a search
+    maybe[repeated >> np.uint64(42)] = True
+    some = np.flatnonzero(maybe[hashes >> np.uint64(42)])
+    some = some[repeated[np.minimum(np.searchsorted(repeated, hashes[some]), len(repeated) - 1)] == hashes[some]]
+    docs = docs[stretch[some]]
+    first, number = _first_of_each(hashes[some], docs)
+    several = np.bincount(number, docs > docs[first][number]) > 0
+    leads = (some == 0) | (stretch[some] != stretch[some - 1])
+    before = hashes[some - 1]
+    diverse = np.bincount(number, leads | (before != before[first][number])) > 0
+    return some[(several & diverse)[number]]
 
 
 def _repeats_of_bucket(rows: pa.Table) -> pa.Table:
@@ -227,20 +257,22 @@ def _repeats_of_bucket(rows: pa.Table) -> pa.Table:
         data = np.frombuffer(text, np.uint8)
         ends = np.cumsum(sizes)
         starts = ends - sizes
-        contents, smallest = _hashes(data, ends)
+        contents, windows = _hashes(data, ends)
         first, number = _first_of_each(contents, docs)
         again = docs > docs[first][number]  # the whole stretch repeats: one interval of equal suffixes
         spans.append(np.stack([docs[again], at[again], (at + sizes)[again]]))
-        first, number = _first_of_each(smallest, docs)
-        shared = np.bincount(number, (docs > docs[first][number]) & ~again) > 0
-        some = np.flatnonzero(shared[number] & ~again)
+        owner = np.repeat(np.arange(len(docs), dtype=np.int32), sizes - LEAST + 1)
+        fresh = ~again[owner]
+        owner, windows = owner[fresh], windows[fresh]
+        some = _repeat_starts(windows, owner, docs)
         if len(some):
-            owner, offset, common = suffix_array(text, starts[some], ends[some])
-            owner = some[owner]
-            left = np.where(offset > 0, data[starts[owner] + offset - 1].astype(np.int64), -1)
+            owner, place = owner[some], _window_places(starts[~again], ends[~again])[some]
+            order, common = suffix_array(text, place, ends[owner])
+            owner, place = owner[order], place[order]
+            left = np.where(place > starts[owner], data[place - 1].astype(np.int64), -1)
             found = np.array(earlier_repeats(common, docs[owner], left), np.int64).reshape(-1, 2)
             suffix, length = found.T
-            begin = at[owner[suffix]] + offset[suffix]
+            begin = at[owner[suffix]] + place[suffix] - starts[owner[suffix]]
             spans.append(np.stack([docs[owner[suffix]], begin, begin + length]))
     docs, begin, end = np.concatenate(spans, axis=1)
     order = np.lexsort((begin, docs))
