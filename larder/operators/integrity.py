@@ -172,17 +172,18 @@ def with_key_rows(rows: DataFrame, key: list[Column], weight: str | None = None,
                   name: str = "_key_rows") -> DataFrame:
     """Adds ``name``: how many rows (or the sum of ``weight``) share each row's key.
 
-    The counts are aggregated map-side and joined back on the key, so a key
-    holding a large share of the rows is collapsed before the shuffle and its
-    join is split by adaptive execution, where a window would put every row of
-    that key in one task.
+    The counts are aggregated map-side and only those of repeated keys are joined
+    back, so a key holding a large share of the rows is collapsed before the
+    shuffle and its join is split by adaptive execution, where a window would put
+    every row of that key in one task. Weights must be whole numbers from 1 up.
     """
     names = [f"_key{i}" for i in range(len(key))]
-    keyed = rows.select("*", *[k.alias(n) for k, n in zip(key, names)])
     amount = F.sum(weight) if weight else F.count(F.lit(1))
-    counts = keyed.groupBy(*names).agg(amount.alias(name))
-    cond = reduce(lambda a, b: a & b, [keyed[n].eqNullSafe(counts[n]) for n in names])
-    return keyed.join(counts, cond, "inner").select(*rows.columns, counts[name])
+    repeated = (rows.groupBy(*[k.alias(n) for k, n in zip(key, names)]).agg(amount.alias("_repeats"))
+                .where(F.col("_repeats") > 1))
+    cond = reduce(lambda a, b: a & b, [k.eqNullSafe(F.col(n)) for k, n in zip(key, names)])
+    return rows.join(repeated, cond, "left").select(
+        *rows.columns, F.coalesce("_repeats", F.lit(1).cast("long")).alias(name))
 
 
 def normalize_shift_dates(db: Db) -> DataFrame:
