@@ -3,7 +3,7 @@
 Text is cut into stretches: runs of neighbouring windows of ``LEAST`` bytes whose
 smallest 8-byte hash is the same. Equal windows have equal smallest hashes, so
 dealing stretches by that hash brings all occurrences of a repeat together. There the
-suffixes of the stretches are sorted with the lengths of their common prefixes,
+suffixes at which a maximal repeat can start are sorted with the lengths of their common prefixes,
 and a scan with a stack visits the tree of common-prefix intervals. An interval
 whose occurrences are preceded by different bytes is a maximal repeat; of its
 occurrences, those with an earlier document in the same interval are repeats of it.
