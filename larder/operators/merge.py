@@ -79,26 +79,26 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """node, comp: the smallest node of each node's component, for nodes of ``edges`` (u, v).
 
     Each round lowers every label to the smallest label among its neighbours,
-    then jumps each node to its label's label (halving chains); the labels are
-    checkpointed every round, carrying the previous label so that convergence
-    is read from the checkpointed rows without another join.
+    then jumps each node to its label's label (halving chains). Every node is
+    its own neighbour too, so one aggregation yields a node's new label and its
+    previous one, from which convergence is read. Labels are checkpointed every round.
     """
-    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    both = both.where(F.col("u") != F.col("v")).distinct().checkpoint()
-    labels = (both.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("_m"))
-              .select("node", F.least("node", "_m").alias("comp")).checkpoint())
-    if labels.limit(1).count() == 0:
+    links = edges.select("u", "v").where(F.col("u") != F.col("v"))
+    both = links.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")),
+                                          F.struct("u", F.col("u").alias("v")),
+                                          F.struct(F.col("v").alias("u"), "v"))).alias("e"))
+    both = both.select("e.u", "e.v").distinct().checkpoint()
+    labels = both.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("comp")).checkpoint()
+    if labels.isEmpty():
         return labels
     for _ in range(max_rounds):
-        lowest = (both.join(labels.select(F.col("node").alias("v"), F.col("comp").alias("_c")), "v")
-                  .groupBy(F.col("u").alias("node")).agg(F.min("_c").alias("_n")))
-        lowered = labels.join(lowest, "node").select("node", F.least("comp", "_n").alias("comp"),
-                                                      F.col("comp").alias("_old"))
-        jumped = (lowered.join(lowered.select(F.col("node").alias("comp"), F.col("comp").alias("_cc")), "comp", "left")
-                  .select("node", F.least("comp", F.coalesce("_cc", "comp")).alias("comp"), "_old")
-                  .checkpoint())
+        lowered = (both.join(labels.select(F.col("node").alias("v"), "comp"), "v")
+                   .groupBy(F.col("u").alias("node"))
+                   .agg(F.min("comp").alias("comp"), F.min(F.when(F.col("u") == F.col("v"), F.col("comp"))).alias("_old")))
+        jumped = (lowered.join(lowered.select(F.col("node").alias("comp"), F.col("comp").alias("_cc")), "comp")
+                  .select("node", F.col("_cc").alias("comp"), "_old").checkpoint())
         labels = jumped.select("node", "comp")
-        if jumped.where(F.col("comp") != F.col("_old")).limit(1).count() == 0:
+        if jumped.where(F.col("comp") != F.col("_old")).isEmpty():
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
