@@ -30,6 +30,11 @@ def _requests(values: Iterable, dtype: T.DataType, name: str) -> DataFrame:
     return spark.createDataFrame(rows, T.StructType([T.StructField(name, dtype, True)]))
 
 
+def _asked(df: DataFrame, column: str, values: list, alias: str) -> DataFrame:
+    """``column`` of the rows a request names; the short list of values is pushed into the scan."""
+    return df.where(F.col(column).isin(values)).select(F.col(column).alias(alias))
+
+
 def delete_blockers(db: Db) -> DataFrame:
     """parent_table, parent_key, child_table, child_rows for every parent row a restricting key protects."""
     frames = []
@@ -57,7 +62,8 @@ def delete_departments_by_name(db: Db, names: Iterable[str] = ("Packing",)) -> d
     """
     wanted = list(dict.fromkeys(names))
     depts = db["departments"]
-    blocking = db["shifts"].groupBy(F.col("department").alias("id")).agg(F.count(F.lit(1)).alias("blocking_shifts"))
+    named = depts.where(F.col("name").isin(wanted)).select(F.col("id").alias("department")).distinct()
+    blocking = db["shifts"].join(named, "department", "left_semi").groupBy(F.col("department").alias("id")).agg(F.count(F.lit(1)).alias("blocking_shifts"))
     marked = depts.join(blocking, "id", "left").withColumn("_match", F.col("name").isin(wanted))
     kept = marked.where(~F.coalesce(F.col("_match"), F.lit(False)) | F.col("blocking_shifts").isNotNull())
     refused = marked.where(F.col("_match") & F.col("blocking_shifts").isNotNull()).select("id", "name",
@@ -70,14 +76,15 @@ def delete_employees_set_null(db: Db, ids: Iterable[int] = (1,)) -> dict[str, Da
 
     Returns ``report`` (employee, outcome, departments_cleared), ``employees`` and ``departments``.
     """
-    req = _requests([int(i) for i in ids], T.LongType(), "employee")
-    known = db["employees"].select(F.col("id").alias("employee")).distinct().withColumn("_known", F.lit(True))
-    busy = (db["workers_on_shifts"].select("employee").distinct().withColumn("_busy", F.lit(True)))
-    managed = (db["departments"].where(F.col("manager").isNotNull())
+    ids = [int(i) for i in ids]
+    req = _requests(ids, T.LongType(), "employee")
+    known = _asked(db["employees"], "id", ids, "employee").distinct().withColumn("_known", F.lit(True))
+    busy = _asked(db["workers_on_shifts"], "employee", ids, "employee").distinct().withColumn("_busy", F.lit(True))
+    managed = (db["departments"].where(F.col("manager").isin(ids))
                .groupBy(F.col("manager").alias("employee")).agg(F.count(F.lit(1)).alias("_managed")))
     outcome = (F.when(F.col("_known").isNull(), F.lit("absent"))
                .when(F.col("_busy").isNotNull(), F.lit("refused")).otherwise(F.lit("deleted")))
-    report = (req.join(F.broadcast(known), "employee", "left").join(busy, "employee", "left")
+    report = (req.join(known, "employee", "left").join(busy, "employee", "left")
               .join(managed, "employee", "left").withColumn("outcome", outcome)
               .select("employee", "outcome",
                       F.when(F.col("outcome") == "deleted", F.coalesce("_managed", F.lit(0)))
@@ -90,16 +97,18 @@ def delete_employees_set_null(db: Db, ids: Iterable[int] = (1,)) -> dict[str, Da
     return {"report": report, "employees": employees, "departments": departments}
 
 
-def _bridge_counts(db: Db, column: str, alias: str) -> DataFrame:
-    return db["ingredients_in_recipes"].groupBy(F.col(column).alias(alias)).agg(F.count(F.lit(1)).alias("_rows"))
+def _bridge_counts(db: Db, column: str, names: list[str]) -> DataFrame:
+    return (_asked(db["ingredients_in_recipes"], column, names, column).groupBy(column)
+            .agg(F.count(F.lit(1)).alias("_rows")))
 
 
 def delete_ingredients_cascade(db: Db, names: Iterable[str] = ("salt",)) -> dict[str, DataFrame]:
     """Delete ingredients and every recipe row using them (nothing refuses an ingredient delete)."""
-    req = _requests(list(names), T.StringType(), "ingredient")
-    known = db["ingredients"].select(F.col("name").alias("ingredient")).withColumn("_known", F.lit(True))
-    report = (req.join(known, "ingredient", "left").join(_bridge_counts(db, "ingredient", "ingredient"),
-                                                         "ingredient", "left")
+    names = list(names)
+    req = _requests(names, T.StringType(), "ingredient")
+    known = _asked(db["ingredients"], "name", names, "ingredient").distinct().withColumn("_known", F.lit(True))
+    report = (req.join(known, "ingredient", "left")
+              .join(_bridge_counts(db, "ingredient", names), "ingredient", "left")
               .select("ingredient", F.when(F.col("_known").isNull(), F.lit("absent")).otherwise(F.lit("deleted"))
                       .alias("outcome"),
                       F.when(F.col("_known").isNull(), F.lit(0)).otherwise(F.coalesce("_rows", F.lit(0)))
@@ -113,13 +122,14 @@ def delete_ingredients_cascade(db: Db, names: Iterable[str] = ("salt",)) -> dict
 
 def delete_recipes_cascade(db: Db, names: Iterable[str] = ("house sausage classic",)) -> dict[str, DataFrame]:
     """Delete recipes not produced any more, with their ingredient rows; produced ones are refused."""
-    req = _requests(list(names), T.StringType(), "recipe")
-    known = db["recipes"].select(F.col("name").alias("recipe")).withColumn("_known", F.lit(True))
-    produced = db["production"].select("recipe").distinct().withColumn("_made", F.lit(True))
+    names = list(names)
+    req = _requests(names, T.StringType(), "recipe")
+    known = _asked(db["recipes"], "name", names, "recipe").distinct().withColumn("_known", F.lit(True))
+    produced = _asked(db["production"], "recipe", names, "recipe").distinct().withColumn("_made", F.lit(True))
     outcome = (F.when(F.col("_known").isNull(), F.lit("absent"))
                .when(F.col("_made").isNotNull(), F.lit("refused")).otherwise(F.lit("deleted")))
     report = (req.join(known, "recipe", "left").join(produced, "recipe", "left")
-              .join(_bridge_counts(db, "recipe", "recipe"), "recipe", "left")
+              .join(_bridge_counts(db, "recipe", names), "recipe", "left")
               .withColumn("outcome", outcome)
               .select("recipe", "outcome", F.when(F.col("outcome") == "deleted", F.coalesce("_rows", F.lit(0)))
                       .otherwise(F.lit(0)).cast("long").alias("bridge_rows_removed")))

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import reports
+from larder.operators import mutations, reports
 from larder.plans import reports as report_jobs
 from larder.sources import Tables, load_rows, read_tables, scan_table, write_tables
 
@@ -57,3 +57,12 @@ def test_small_helpers(spark, tmp_path):
 def reports_sort(df):
     from larder.operators.ordering import sort_rows
     return sort_rows(df, [F.col("phone").desc_nulls_last(), F.col("id").asc()]).collect()
+
+
+def test_deletes_read_only_the_requested_keys(spark, sf0001):
+    db = read_tables(spark, sf0001)
+    employees = plan_text(mutations.delete_employees_set_null(db, [3, 5])["report"])
+    recipes = plan_text(mutations.delete_recipes_cascade(db, ["rye loaf", "plain ham"])["report"])
+    for column, plan in (("id", employees), ("employee", employees), ("manager", employees),
+                         ("name", recipes), ("recipe", recipes)):
+        assert f"In({column}, [" in plan
