@@ -9,14 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.inserts import CHECKS, with_new_ids
-from larder.plans._output import output_dir
+from larder.plans._output import RejectedRows, output_dir
 from larder.sources import read_tables, write_table
 
 
-class RejectedRows(ValueError):
-    """An all-or-nothing insert met rows that break a rule."""
-
-
 def insert_rows(spark: SparkSession, path: str, arriving: Mapping[str, DataFrame], out: str | None = None,
                 all_or_nothing: bool = False) -> DataFrame:
     """Add ``arriving`` rows of employees, departments and production to the tables of ``path``.

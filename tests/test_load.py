@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from larder.plans._output import RejectedRows
 from larder.plans.load import load_plant_tables
 from tests.brute import load
 
@@ -35,3 +36,16 @@ def test_load_report_matches_sql(spark, request, tmp_path, tables):
     from tests.oracle import assert_same_rows, duck
     path = request.getfixturevalue(tables)
     assert_same_rows(load_plant_tables(spark, path, out=str(tmp_path / "load")), duck(path), LOAD_PLANT_TABLES_SQL)
+
+
+def test_all_or_nothing_load(spark, sf0001, tmp_path):
+    out = tmp_path / "load"
+    with pytest.raises(RejectedRows, match="production"):
+        load_plant_tables(spark, sf0001, out=str(out), all_or_nothing=True)
+    assert not out.exists()
+    # The accepted rows of an ordinary load break no rule, so they load whole.
+    load_plant_tables(spark, sf0001, out=str(tmp_path / "clean"))
+    report = load_plant_tables(spark, str(tmp_path / "clean"), out=str(out), all_or_nothing=True).collect()
+    assert all(r["rows_rejected"] == 0 for r in report)
+    for r in report:
+        assert spark.read.parquet(f"{out}/{r['table_name']}.parquet").count() == r["rows_loaded"]
