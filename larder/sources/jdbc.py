@@ -11,6 +11,7 @@ grants survive. Credentials come from the caller, never from code.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from larder.schema import SCHEMAS, SNAPSHOT_TABLES
 # Column used to slice each table's read, when it has one that orders well.
 SLICE_COLUMNS = {"employees": "id", "departments": "id", "shifts": "date_of_shift",
                  "production": "shift_date", "workers_on_shifts": "shift_date"}
+TEXT_KEYS = {"ingredients": "name", "recipes": "name", "ingredients_in_recipes": "recipe"}
 
 
 def text_slices(column: str, parts: int) -> list[str]:
@@ -44,27 +46,40 @@ def read_options(url: str, table: str, user: str | None = None, password: str |
     return opts
 
 
+def slice_options(column: str, low, high, parts: int) -> dict[str, str]:
+    """Options that slice a read between the column's lowest and highest value; none for an empty table.
+
+    Rows outside the two values, or with NULL, fall into the first or last slice.
+    """
+    if low is None or high is None:
+        return {}
+    low, high = (str(int(v)) if isinstance(v, Decimal) else str(v) for v in (low, high))
+    return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": str(parts)}
+
+
+def value_range(spark: SparkSession, opts: Mapping[str, str], column: str) -> tuple:
+    """The lowest and highest value of a column, asked of the database."""
+    asked = {k: v for k, v in opts.items() if k != "dbtable"}
+    asked["query"] = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {opts['dbtable']}"
+    return tuple(spark.read.format("jdbc").options(**asked).load().first())
+
+
 def jdbc_read(spark: SparkSession, url: str, table: str, num_partitions: int = 8,
               bounds: tuple[str, str] | None = None, **conn) -> DataFrame:
     """Read one table in parallel slices and cast it to its declared schema.
 
     ``bounds`` are the lowest and highest value of the table's slice column
-    (as SQL literals); without them, or for text-keyed tables, the slices are
-    predicates on the key's first character.
+    (as text); without them they are asked of the database first. Text-keyed
+    tables are sliced by predicates on the key's first character.
     """
     opts = read_options(url, table, **conn)
     column = SLICE_COLUMNS.get(table)
-    if column and bounds:
-        reader = spark.read.format("jdbc").options(**opts).option("partitionColumn", column) \
-            .option("lowerBound", bounds[0]).option("upperBound", bounds[1]).option("numPartitions", num_partitions)
-        df = reader.load()
+    if column:
+        low, high = bounds or value_range(spark, opts, column)
+        df = spark.read.format("jdbc").options(**opts, **slice_options(column, low, high, num_partitions)).load()
     else:
-        key = {"ingredients": "name", "recipes": "name", "ingredients_in_recipes": "recipe"}.get(table)
         props = {k: v for k, v in opts.items() if k not in ("url", "dbtable")}
-        if key:
-            df = spark.read.jdbc(url, table, predicates=text_slices(key, num_partitions), properties=props)
-        else:
-            df = spark.read.format("jdbc").options(**opts).load()
+        df = spark.read.jdbc(url, table, predicates=text_slices(TEXT_KEYS[table], num_partitions), properties=props)
     schema = SCHEMAS[table]
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
