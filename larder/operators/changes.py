@@ -161,6 +161,14 @@ def apply_price_updates(db: Db) -> tuple[DataFrame, DataFrame]:
     return updated, rejected
 
 
+def with_price_message(rows: DataFrame) -> DataFrame:
+    """seq, name, old_price, new_price with the ``message`` that tells the change."""
+    message = F.concat(F.lit("Price of "), F.col("name"), F.lit(" has changed from "),
+                       F.coalesce(money_text("old_price"), F.lit("")), F.lit(" to "), money_text("new_price"))
+    return rows.select("seq", "name", F.col("old_price").cast("decimal(6,2)").alias("old_price"),
+                       F.col("new_price").cast("decimal(6,2)").alias("new_price"), message.alias("message"))
+
+
 def price_audit_rows(accepted: DataFrame) -> DataFrame:
     """seq, name, old_price, new_price, message from accepted updates carrying ``_given``.
 
@@ -170,10 +178,7 @@ def price_audit_rows(accepted: DataFrame) -> DataFrame:
     linked = previous_in_key(accepted, "name", "seq", "price_per_unit")
     old = F.when(F.col("_first_of_key"), F.col("_given")).otherwise(F.col("_previous"))
     rows = linked.select("seq", "name", old.alias("old_price"), F.col("price_per_unit").alias("new_price"))
-    message = F.concat(F.lit("Price of "), F.col("name"), F.lit(" has changed from "),
-                       F.coalesce(money_text("old_price"), F.lit("")), F.lit(" to "), money_text("new_price"))
-    return rows.select("seq", "name", F.col("old_price").cast("decimal(6,2)").alias("old_price"),
-                       F.col("new_price").cast("decimal(6,2)").alias("new_price"), message.alias("message"))
+    return with_price_message(rows)
 
 
 def price_change_audit(db: Db) -> DataFrame:
