@@ -233,6 +233,37 @@ def price_intervals(accepted: DataFrame, ranges: int | None = None) -> DataFrame
                     F.col("price_per_unit").alias("price")))
 
 
+def ingredient_price_history(db: Db) -> DataFrame:
+    """name, version, price_per_unit, valid_from, valid_to: the longest periods with one price.
+
+    The first period starts with the given price and has no ``valid_from``; the last has no
+    ``valid_to``. Versions and period ends are found within days and carried across them
+    through a summary with one row per ingredient and day.
+    """
+    given = db["ingredients"].groupBy("name").agg(F.min("price_per_unit").alias("price_per_unit"))
+    accepted = classify_price_updates(db["price_updates"], given).where(F.col("reason").isNull())
+    points = (price_intervals(accepted).join(given, "name")
+              .select("name", "valid_from", "price", F.col("price_per_unit").alias("_start"),
+                      F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', valid_from)").alias("_at")))
+    linked = previous_in_key(points, "name", "_at", "price")
+    before = F.when(F.col("_first_of_key"), F.col("_start")).otherwise(F.col("_previous"))
+    starts = (linked.where(~F.col("price").eqNullSafe(before)).select("name", "valid_from", "price")
+              .unionByName(given.select("name", F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+                                        F.col("price_per_unit").alias("price")))
+              .withColumn("_day", F.to_date("valid_from")))
+    inside = Window.partitionBy("name", "_day").orderBy("valid_from")
+    across = Window.partitionBy("_name").orderBy(F.col("_on").asc_nulls_first())
+    days = (starts.groupBy(F.col("name").alias("_name"), F.col("_day").alias("_on"))
+            .agg(F.count(F.lit(1)).alias("_periods"), F.min("valid_from").alias("_first"))
+            .select("_name", "_on", F.lead("_first").over(across).alias("_following"),
+                    F.sum("_periods").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier")))
+    numbered = starts.select("*", F.row_number().over(inside).alias("_nth"), F.lead("valid_from").over(inside).alias("_next"))
+    return (numbered.join(days, F.col("name").eqNullSafe(F.col("_name")) & F.col("_day").eqNullSafe(F.col("_on")))
+            .select("name", (F.col("_nth") + F.coalesce("_earlier", F.lit(0))).cast("long").alias("version"),
+                    F.col("price").cast("decimal(6,2)").alias("price_per_unit"), "valid_from",
+                    F.coalesce("_next", "_following").alias("valid_to")))
+
+
 def prices_as_of(queries: DataFrame, intervals: DataFrame, given: DataFrame, last_day: Column) -> DataFrame:
     """Adds ``price``: the price of ``ingredient`` at instant ``at`` for each query row.
 
@@ -401,3 +432,15 @@ plines AS (
   FROM acc WHERE before IS NOT NULL)
 SELECT shift_date, department, CAST(COALESCE(SUM(delta), 0) AS DECIMAL(18,2)) AS cost_delta
 FROM plines GROUP BY 1, 2"""
+
+INGREDIENT_PRICE_HISTORY_SQL = """
+WITH given AS (SELECT name, MIN(price_per_unit) AS price FROM ingredients GROUP BY name),
+ups AS (SELECT DISTINCT u.* FROM price_updates u JOIN given g ON g.name = u.name WHERE u.price_per_unit > 0),
+stamps AS (SELECT name, changed_at, MAX(MAX(seq)) OVER (PARTITION BY name ORDER BY changed_at) AS seq
+           FROM ups GROUP BY name, changed_at),
+points AS (SELECT name, CAST(NULL AS TIMESTAMP) AS valid_from, price FROM given
+           UNION ALL SELECT s.name, s.changed_at, u.price_per_unit FROM stamps s JOIN ups u ON u.seq = s.seq),
+marked AS (SELECT *, valid_from IS NULL OR price IS DISTINCT FROM
+                  LAG(price) OVER (PARTITION BY name ORDER BY valid_from NULLS FIRST) AS starts FROM points)
+SELECT name, ROW_NUMBER() OVER w AS version, price AS price_per_unit, valid_from, LEAD(valid_from) OVER w AS valid_to
+FROM marked WHERE starts WINDOW w AS (PARTITION BY name ORDER BY valid_from NULLS FIRST)"""

@@ -59,5 +59,10 @@ def price_change_audit(spark: SparkSession, path: str) -> DataFrame:
     return changes.price_change_audit(read_tables(spark, path))
 
 
+def ingredient_price_history(spark: SparkSession, path: str) -> DataFrame:
+    """Each ingredient's price as periods of validity."""
+    return changes.ingredient_price_history(read_tables(spark, path))
+
+
 def recipe_cost_changes(spark: SparkSession, path: str) -> DataFrame:
     return changes.recipe_cost_changes(read_tables(spark, path))
