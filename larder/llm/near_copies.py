@@ -117,12 +117,41 @@ def _aligned(least: float):
     return align
 
 
+def _compared(rows: DataFrame, sketches: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """u, v, similarity: those of ``pairs`` (u, v) whose texts are similar enough."""
+    # One document stands for each text that is to be compared; only these texts move.
+    asked = pairs.select(F.col("u").alias("content")).union(pairs.select("v")).distinct()
+    first = (sketches.select("content", "doc_id").join(asked, "content", "left_semi")
+             .groupBy("content").agg(F.min("doc_id").alias("_first")))
+    texts = stored(rows.join(first, (rows["content"] == first["content"]) & rows["doc_id"].eqNullSafe(F.col("_first")))
+                   .select(rows["content"], "text").dropDuplicates(["content"]), "near_copy_texts")
+    sides = (pairs.join(texts.select(F.col("content").alias("v"), F.col("text").alias("text_v")), "v")
+             .join(texts.select(F.col("content").alias("u"), F.col("text").alias("text_u")), "u"))
+    return stored(sides.select("u", "v", "text_u", "text_v").mapInArrow(
+        _aligned(least), "u long, v long, similarity double"), "near_copy_links")
+
+
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """u, v: members (key, content) of one key that ``links`` don't join, directly or through others."""
+    classes = connected_components(links.select("u", "v")).select(F.col("node").alias("content"), "comp")
+    members = stored(members.join(classes, "content", "left")
+                     .select("key", "content", F.coalesce("comp", "content").alias("comp")), "near_copy_members")
+    held = members.select("key", "comp").distinct()
+    # Classes are paired before their members, so a large class costs nothing where it is alone.
+    both = (held.select("key", F.col("comp").alias("comp_u")).join(held.select("key", F.col("comp").alias("comp_v")), "key")
+            .where(F.col("comp_u") < F.col("comp_v")))
+    for side in ("u", "v"):
+        both = both.join(members.select("key", F.col("comp").alias(f"comp_{side}"), F.col("content").alias(side)),
+                         ["key", f"comp_{side}"])
+    return both.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+
+
 def near_copy_links(documents: DataFrame, least: float = 0.8) -> DataFrame:
     """u, v, similarity: links between different texts, by the hash of their contents.
 
-    Within the documents that agree in a key each is compared with the first,
-    once, however many keys they share, so links grow with the documents and not
-    with pairs. Copies count as one text.
+    Within the documents that agree in a key each is compared with the first, once, however many
+    keys they share. Those that are not linked by then, directly or through others, are compared with
+    each other, so any two texts that agree in a key are in one class or were compared. Copies count as one text.
     """
     rows = documents.where(F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("content"))
@@ -132,15 +161,10 @@ def near_copy_links(documents: DataFrame, least: float = 0.8) -> DataFrame:
               .where(F.col("v") < F.col("_last")).select("key", "v"))
     pairs = stored(keys.join(groups, "key").where(F.col("content") != F.col("v"))
                    .select(F.col("content").alias("u"), "v").distinct(), "near_copy_pairs")
-    # One document stands for each text that is to be compared; only these texts move.
-    asked = pairs.select(F.col("u").alias("content")).union(pairs.select("v")).distinct()
-    first = (sketches.select("content", "doc_id").join(asked, "content", "left_semi")
-             .groupBy("content").agg(F.min("doc_id").alias("_first")))
-    texts = stored(rows.join(first, (rows["content"] == first["content"]) & rows["doc_id"].eqNullSafe(F.col("_first")))
-                   .select(rows["content"], "text").dropDuplicates(["content"]), "near_copy_texts")
-    sides = (pairs.join(texts.select(F.col("content").alias("v"), F.col("text").alias("text_v")), "v")
-             .join(texts.select(F.col("content").alias("u"), F.col("text").alias("text_u")), "u"))
-    return sides.select("u", "v", "text_u", "text_v").mapInArrow(_aligned(least), "u long, v long, similarity double")
+    links = _compared(rows, sketches, pairs, least)
+    members = keys.join(groups, "key").where(F.col("content") != F.col("v")).select("key", "content").distinct()
+    rest = stored(_apart(members, links).join(pairs, ["u", "v"], "left_anti"), "near_copy_pairs")
+    return links.unionByName(_compared(rows, sketches, rest, least))
 
 
 def near_copies(documents: DataFrame, least: float = 0.8) -> DataFrame:
