@@ -96,11 +96,12 @@ def _with_escapes(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(total > 0, seen + unseen, shorter)
 
 
-def fit(examples: DataFrame, contexts: int = 8192) -> LanguageModel:
+def fit(examples: DataFrame, contexts: int | None = None) -> LanguageModel:
     """Learn from all rows of ``examples`` (text, lang); rows with a NULL in either don't count.
 
-    Each language has at most 2^24 counts, whatever the corpus's size, of which the ones in the
-    ``contexts`` most frequent contexts of three classes stay; the others count in shorter ones.
+    Each language has at most 2^24 counts, whatever the corpus's size. All contexts seen stay, so that a
+    rare language keeps its own, or else the ``contexts`` most frequent ones of three classes; the others
+    count in shorter ones.
     """
     rows = examples.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text")
     counts = (rows.mapInArrow(_count_grams, "lang string, code int, n long")
@@ -118,7 +119,8 @@ def fit(examples: DataFrame, contexts: int = 8192) -> LanguageModel:
     p0 = _with_escapes(none, np.full((1, CLASSES, size), 1 / CLASSES))
     p1 = _with_escapes(one, np.broadcast_to(p0, one.shape))
     p2 = _with_escapes(two, np.tile(p1, (CLASSES, 1, 1)))
-    frequent = np.argsort(-np.bincount(code >> BITS, n, CLASSES ** 3), kind="stable")[:contexts]
+    seen = np.bincount(code >> BITS, n, CLASSES ** 3)
+    frequent = np.argsort(-seen, kind="stable")[:np.count_nonzero(seen)][:contexts]
     place = np.full(CLASSES ** 3, -1)
     place[frequent] = np.arange(len(frequent))
     held = place[code >> BITS] >= 0
