@@ -25,8 +25,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of identical texts."""
-    return _without(docs, exact_copies.exact_copies(docs))
+    """One document of each group of identical texts, and one row of those repeated whole."""
+    dropped = stored(exact_copies.exact_copies(docs).where(~F.col("kept"))
+                     .select(F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_sha256")).distinct(),
+                     "dropped_documents")
+    same = (docs["doc_id"].eqNullSafe(dropped["_dropped"])
+            & (F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == dropped["_sha256"]))
+    return docs.join(dropped, same, "left_anti").dropDuplicates()
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
