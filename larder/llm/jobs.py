@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import exact_copies, language, mixing, near_copies, packing, passages, quality, repeats, secrets
+from larder.llm import (exact_copies, language, mixing, near_copies, packing, passages, pieces, quality, repeats,
+                        secrets)
 from larder.llm.columnar import stored
 
 
@@ -20,6 +21,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def default_piece_model() -> str:
+    """The SentencePiece model among the files of the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def pack_documents(spark: SparkSession, path: str) -> DataFrame:
     """Every document's token pieces with their sequence of at most 2048 tokens and place there."""
     return packing.pack_documents(documents(spark, path), default_tokenizer())
@@ -82,3 +88,12 @@ def predicted_languages(spark: SparkSession, path: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
     model = language.fit(docs.where(~held_out))
     return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def piece_digests(spark: SparkSession, path: str) -> DataFrame:
+    """How many SentencePiece ids every document has, and digests of the ids and of the text decoded from them."""
+    model = default_piece_model()
+    decoded = pieces.decode_ids(pieces.encode_texts(documents(spark, path), model), model)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
