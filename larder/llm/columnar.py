@@ -30,11 +30,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``most_bytes`` of text; a longer text has a slice of its own."""
+    """The same rows in slices of about ``most_bytes`` of text; a longer text has a slice of its own.
+
+    ``text`` may also name a column of lists, of which each entry counts as four bytes.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        column = batch.column(text)
+        size = pc.multiply(pc.list_value_length(column), 4) if pa.types.is_list(column.type) else pc.binary_length(column)
+        size = pc.fill_null(size, 0).to_numpy(zero_copy_only=False)
         before, start = np.cumsum(size) - size, 0
         while start < batch.num_rows:
             end = max(start + 1, int(np.searchsorted(before, before[start] + most_bytes)))

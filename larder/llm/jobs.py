@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import (exact_copies, language, mixing, near_copies, packing, passages, pieces, quality, repeats,
-                        secrets)
+from larder.llm import (exact_copies, language, mixing, near_copies, packing, passages, phrases, pieces, quality,
+                        repeats, secrets)
 from larder.llm.columnar import stored
 
 
@@ -97,3 +97,8 @@ def piece_digests(spark: SparkSession, path: str) -> DataFrame:
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def collocations(spark: SparkSession, path: str) -> DataFrame:
+    """The phrases of two to four words that are typical of each language."""
+    return phrases.collocations(documents(spark, path))

@@ -22,7 +22,8 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from larder.llm.columnar import slices, text_bytes
 
 MARK = "▁"
-_KEPT_BYTES = 64 << 20
+_KEPT_BYTES = 48 << 20
+_ENTRY_BYTES = 200  # what an entry of the table takes besides its contents
 
 
 def is_separable(model: SentencePieceProcessor) -> bool:
@@ -37,9 +38,9 @@ def is_separable(model: SentencePieceProcessor) -> bool:
 class ChunkTable:
     """What ``translate`` makes of each distinct chunk, remembered up to a bound in bytes."""
 
-    def __init__(self, translate: Callable[[list[bytes]], list], kind: pa.DataType):
-        self.translate, self.kind = translate, kind
-        self.known: dict[bytes, object] = {}
+    def __init__(self, translate: Callable[[list[bytes]], list[bytes]]):
+        self.translate = translate
+        self.known: dict[bytes, bytes] = {}
         self.held = 0
 
     def look_up(self, data: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -49,9 +50,10 @@ class ChunkTable:
         chunks = chunks.dictionary_encode()
         distinct = chunks.dictionary.to_pylist()
         new = [c for c in distinct if c not in self.known]
-        self.known.update(zip(new, self.translate(new)))
-        self.held += sum(map(len, new)) + 100 * len(new)
-        found = pa.array([self.known[c] for c in distinct], self.kind).take(chunks.indices)
+        made = self.translate(new)
+        self.known.update(zip(new, made))
+        self.held += sum(map(len, new)) + sum(map(len, made)) + _ENTRY_BYTES * len(new)
+        found = pa.array([self.known[c] for c in distinct], pa.large_binary()).take(chunks.indices)
         if self.held > _KEPT_BYTES:
             self.known, self.held = {}, 0
         return found
@@ -68,16 +70,17 @@ class PieceCodec:
         self.blank = np.array([not p.strip(MARK) for p in pieces])
         # A text's first marker may come after these, which have no characters of their own.
         self.special = np.array([self.model.is_control(i) or self.model.is_unknown(i) for i in range(len(pieces))])
-        self.ids_of = ChunkTable(self._encode, pa.list_(pa.int32()))
-        self.text_of = ChunkTable(self._decode, pa.large_string())
+        self.ids_of = ChunkTable(self._encode)
+        self.text_of = ChunkTable(self._decode)
 
-    def _encode(self, chunks: list[bytes]) -> list[list[int]]:
+    def _encode(self, chunks: list[bytes]) -> list[bytes]:
         # The model puts a marker before each text, which stands for the chunk's first.
         found = self.model.encode([c[1:].decode() for c in chunks], num_threads=1)
-        return [ids or [self.model.piece_to_id(MARK)] for ids in found]
+        return [np.array(ids or [self.model.piece_to_id(MARK)], np.int32).tobytes() for ids in found]
 
-    def _decode(self, chunks: list[bytes]) -> list[str]:
-        return self.model.decode([np.frombuffer(c, np.int32).tolist() for c in chunks], num_threads=1) if chunks else []
+    def _decode(self, chunks: list[bytes]) -> list[bytes]:
+        return [t.encode() for t in self.model.decode([np.frombuffer(c, np.int32).tolist() for c in chunks], num_threads=1)
+                ] if chunks else []
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; NULL is empty and has none."""
@@ -88,9 +91,9 @@ class PieceCodec:
             first[1:] = (data[1:] == 32) & (data[:-1] != 32)
         first[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(first)
-        found = self.ids_of.look_up(data, starts)
-        ends = np.append(0, np.cumsum(pc.list_value_length(found).to_numpy()))
-        return pa.ListArray.from_arrays(pa.array(ends[np.searchsorted(starts, offsets)], pa.int32()), found.flatten())
+        ids, ends = text_bytes(self.ids_of.look_up(data, starts))
+        return pa.ListArray.from_arrays(pa.array(ends[np.searchsorted(starts, offsets)] // 4, pa.int32()),
+                                        pa.array(ids.view(np.int32)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each row of ids; NULL is empty."""
@@ -103,7 +106,7 @@ class PieceCodec:
             first[np.isin(np.repeat(np.arange(len(sizes)), sizes), whole)] = False
         first[offsets[:-1][sizes > 0]] = True
         starts = np.flatnonzero(first)
-        found = self.text_of.look_up(flat.view(np.uint8), 4 * starts)
+        found = self.text_of.look_up(flat.view(np.uint8), 4 * starts).cast(pa.large_string())
         # Decoding drops a chunk's first marker, and joining puts it back between chunks.
         rows = pa.LargeListArray.from_arrays(pa.array(np.searchsorted(starts, offsets), pa.int64()), found)
         return pc.binary_join(rows, pa.scalar(" ", pa.large_string()))
@@ -134,7 +137,7 @@ def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
 def decode_ids(tokens: DataFrame, model_file: str) -> DataFrame:
     """doc_id, ids, text: the text that the model decodes from each row's ``ids``; NULL and no ids give an empty one."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "ids"):
             text = _codec(model_file).decode(batch.column("ids"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), text.cast(pa.string())],
                                              names=["doc_id", "ids", "text"])
