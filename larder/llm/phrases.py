@@ -26,7 +26,7 @@ from larder.operators.ordering import number_rows
 LONGEST = 4
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 MOST_ENTRIES = 1_000_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _WIDE = 16  # trie nodes with more children get a stretch of the table of their own
 _KIND = np.zeros(256, np.uint8)
 _KIND[[9, 32]] = 1

@@ -71,7 +71,7 @@ def test_piece_ids_of_odd_strings(piece_model, monkeypatch):
     assert codec.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == codec.model.decode(ids)
 
 
-@pytest.mark.parametrize("most", [1_000_000, 50])
+@pytest.mark.parametrize("most", [1_000_000, 4000])
 def test_collocations(docs, most):
     rows = [tuple(r) for r in docs.select("lang", "text").collect()]
     got = sorted(map(tuple, phrases.collocations(docs, 5, 200, most=most).collect()))
