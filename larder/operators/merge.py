@@ -25,6 +25,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,10 +38,12 @@ from larder.functions import day
 from larder.operators.joins import broadcast_if_small
 from larder.session import work_dir
 
-# Reasons recorded with rejected changes.
-NO_BEFORE_ROW = "no current row equals the before image"
-KEY_TAKEN = "another current row holds the key"
-NO_AFTER_IMAGE = "the change has no after image"
+# Reasons recorded with rejected changes, in the order in which they are tested.
+MALFORMED = "malformed"  # op is not I, U or D, or an image that it needs is missing
+NOT_NULL = "not_null"  # the after image holds a NULL
+NOT_POSITIVE = "not_positive"  # the after image's amount is zero or negative
+NOT_FOUND = "not_found"  # no current row equals the before image
+DUPLICATE_KEY = "duplicate_key"  # another current row holds the after image's key
 
 
 @dataclass(frozen=True)
@@ -49,11 +53,13 @@ class MergeSpec:
     ``key`` columns must be unique among current rows (dates compared as
     days); a row is identified by ``key + values``. ``fields`` lists every
     column of the image structs and ``date_fields`` those compared as days.
+    ``positive`` columns may not be zero or negative in an after image.
     """
     key: tuple[str, ...]
     values: tuple[str, ...]
     output: tuple[str, ...]
     date_fields: tuple[str, ...] = ("shift_date",)
+    positive: tuple[str, ...] = ()
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -61,7 +67,7 @@ class MergeSpec:
 
 
 PRODUCTION_MERGE = MergeSpec(key=("shift_date", "department", "recipe"), values=("amount",),
-                             output=("shift_date", "department", "recipe", "amount"))
+                             output=("shift_date", "department", "recipe", "amount"), positive=("amount",))
 ASSIGNMENT_MERGE = MergeSpec(key=("employee", "shift_date"), values=("department",),
                              output=("employee", "shift_date", "department"))
 
@@ -71,6 +77,16 @@ def _image(struct: str, spec: MergeSpec, prefix: str) -> list:
             for c in spec.columns]
 
 
+def own_reason(spec: MergeSpec) -> F.Column:
+    """Why a change is rejected whatever the table holds, or NULL."""
+    op, before, after = F.col("op"), F.col("before").isNotNull(), F.col("after").isNotNull()
+    complete = (op.isin("I", "U", "D") & (before | (op == "I")) & (after | (op == "D")))
+    null = reduce(or_, [F.col(f"after.{c}").isNull() for c in spec.columns])
+    low = reduce(or_, [F.col(f"after.{c}") <= 0 for c in spec.positive], F.lit(False))
+    return (F.when(~F.coalesce(complete, F.lit(False)), MALFORMED).when(after & null, NOT_NULL)
+            .when(after & low, NOT_POSITIVE))
+
+
 def _key_hash(prefix: str, spec: MergeSpec) -> F.Column:
     return F.xxhash64(*[F.col(f"{prefix}{c}") for c in spec.key])
 
@@ -143,23 +159,16 @@ def _replayer(spec: MergeSpec, schema: pa.Schema):
                     continue
                 op, seq, reason = data["op"][i], data["seq"][i], data["_reason"][i]
                 b_row = tuple(data[f"b_{c}"][i] for c in cols)
-                has_before = data["_has_before"][i]
-                has_after = data["_has_after"][i]
-                if reason is None and op in ("U", "D"):
-                    if not has_before or b_row[key_n:] not in state.get(b_row[:key_n], []):
-                        reason = NO_BEFORE_ROW
-                if reason is None and op in ("I", "U") and not has_after:
-                    reason = NO_AFTER_IMAGE
-                if reason is None and op in ("I", "U"):
+                if reason is None and op != "I" and b_row[key_n:] not in state.get(b_row[:key_n], []):
+                    reason = NOT_FOUND
+                if reason is None and op != "D":
                     holders = list(state.get(a_row[:key_n], []))
                     if op == "U" and b_row[:key_n] == a_row[:key_n]:
                         holders.remove(b_row[key_n:])
                     if holders:
-                        reason = KEY_TAKEN
-                if reason is None and op not in ("I", "U", "D"):
-                    reason = f"unknown op {op!r}"
+                        reason = DUPLICATE_KEY
                 if reason is not None:
-                    out.append(("rejected", int(seq), reason) + (None,) * len(cols))
+                    out.append(("rejected", seq, reason) + (b_row if data["_has_before"][i] else a_row))
                     continue
                 if op in ("U", "D"):
                     bucket = state[b_row[:key_n]]
@@ -177,10 +186,10 @@ def _replayer(spec: MergeSpec, schema: pa.Schema):
     return replay
 
 
-def change_images(changes: DataFrame, spec: MergeSpec, pre_reason: F.Column | None = None) -> DataFrame:
+def change_images(changes: DataFrame, spec: MergeSpec) -> DataFrame:
     """Changes flattened to their images (days as dates) with the key nodes ``_kb`` and ``_ka``."""
     ch = changes.select(
-        "seq", "op", (pre_reason if pre_reason is not None else F.lit(None).cast("string")).alias("_reason"),
+        "seq", "op", own_reason(spec).alias("_reason"),
         F.col("before").isNotNull().alias("_has_before"), F.col("after").isNotNull().alias("_has_after"),
         *_image("before", spec, "b_"), *_image("after", spec, "a_"))
     return (ch.withColumn("_kb", F.when(F.col("_has_before"), _key_hash("b_", spec)))
@@ -209,7 +218,8 @@ def replay_groups(rows: DataFrame, images: DataFrame, touched: DataFrame, spec:
 
     ``rows`` are snapshot rows with ``node``; only those whose node is in
     ``touched`` (node, _comp) are replayed, as are only the changes whose key is.
-    Returns ``_kind`` 'row' (rows of the replayed keys) and 'rejected' (seq, reason).
+    Returns ``_kind`` 'row' (rows of the replayed keys) and 'rejected' (seq, reason, and the row that
+    the change names: its before image, or else its after image).
     """
     row_types = {f.name: f.dataType for f in rows.schema.fields if f.name != "node"}
     keyed = images.withColumn("node", F.coalesce("_kb", "_ka"))
@@ -230,20 +240,18 @@ def replay_groups(rows: DataFrame, images: DataFrame, touched: DataFrame, spec:
             .mapInArrow(_replayer(spec, to_arrow_schema(schema)), schema))
 
 
-def merge_changes(snapshot: DataFrame, changes: DataFrame, spec: MergeSpec,
-                  pre_reason: F.Column | None = None, partitions: int | None = None) -> DataFrame:
+def merge_changes(snapshot: DataFrame, changes: DataFrame, spec: MergeSpec, partitions: int | None = None) -> DataFrame:
     """Replay ``changes`` (seq, op, before, after; one row per seq) over ``snapshot``.
 
-    ``pre_reason`` rejects a change on its own (e.g. an invalid amount) before
-    the table is consulted. Returns one DataFrame with ``_kind``: 'row' for
-    rows of the final table (dates as days) and 'rejected' with seq and reason.
+    Returns one DataFrame with ``_kind``: 'row' for rows of the final table (dates
+    as days) and 'rejected' with seq and reason.
     """
     spark = snapshot.sparkSession
     work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The images feed the key graph, the touched keys and the replay: checkpoint them once so
     # the de-duplication of the feed is not repeated for each use.
-    images = change_images(changes, spec, pre_reason).checkpoint()
+    images = change_images(changes, spec).checkpoint()
     # The changed keys are usually far fewer than the snapshot's rows: broadcast them (after
     # counting) so the snapshot is filtered where it is read instead of shuffled by key.
     touched = broadcast_if_small(key_components(images))

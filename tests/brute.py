@@ -17,8 +17,8 @@ def read_rows(path: str, table: str) -> list[dict]:
 
 
 def replay(snapshot: list[dict], feed: list[dict], columns: list[str], key: list[str],
-           check_amount: bool) -> tuple[Counter, set[int]]:
-    """Final multiset of rows (dates as days) and the rejected seqs."""
+           check_amount: bool) -> tuple[Counter, dict[int, str]]:
+    """Final multiset of rows (dates as days) and the rejected seqs with the reason."""
     def as_row(d):
         return tuple(_day(d[c]) if c == "shift_date" else d[c] for c in columns)
 
@@ -30,26 +30,24 @@ def replay(snapshot: list[dict], feed: list[dict], columns: list[str], key: list
     rows = Counter(as_row(r) for r in snapshot)
     keys = Counter(key_of(r) for r in rows.elements())
     once = {c["seq"]: c for c in feed}
-    rejected = set()
+    rejected = {}
     for seq in sorted(once):
         c = once[seq]
         op, before, after = c["op"], c["before"], c["after"]
         b = as_row(before) if before else None
         a = as_row(after) if after else None
-        if check_amount and after is not None and (after["amount"] is None or after["amount"] <= 0):
-            rejected.add(seq)
+        if op not in ("I", "U", "D") or op != "I" and b is None or op != "D" and a is None:
+            rejected[seq] = "malformed"
+        elif a is not None and None in a:
+            rejected[seq] = "not_null"
+        elif a is not None and check_amount and after["amount"] <= 0:
+            rejected[seq] = "not_positive"
+        elif op != "I" and rows[b] == 0:
+            rejected[seq] = "not_found"
+        elif op != "D" and keys[key_of(a)] - (op == "U" and key_of(b) == key_of(a)) > 0:
+            rejected[seq] = "duplicate_key"
+        if seq in rejected:
             continue
-        if op in ("U", "D") and (b is None or rows[b] == 0):
-            rejected.add(seq)
-            continue
-        if op in ("I", "U") and a is None:
-            rejected.add(seq)
-            continue
-        if op in ("I", "U"):
-            held = keys[key_of(a)] - (1 if op == "U" and key_of(b) == key_of(a) else 0)
-            if held > 0:
-                rejected.add(seq)
-                continue
         if op in ("U", "D"):
             rows[b] -= 1
             keys[key_of(b)] -= 1

@@ -42,5 +42,5 @@ def test_merge_keeps_large_integers(spark):
     ], f"seq long, op string, before {image}, after {image}")
     out = merge_changes(held, feed, ASSIGNMENT_MERGE).collect()
     assert {(r["employee"], r["department"]) for r in out if r["_kind"] == "row"} == {
-        (BIG + 5, BIG + 3), (BIG + 7, None), (BIG + 11, None)}
-    assert {r["seq"] for r in out if r["_kind"] == "rejected"} == {BIG + 3, BIG + 5}
+        (BIG + 5, BIG + 3), (BIG + 7, None)}
+    assert {r["seq"] for r in out if r["_kind"] == "rejected"} == {BIG + 3, BIG + 5, BIG + 7}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 
 from larder.plans import merges
+from larder.schema import SCHEMAS
 from tests.brute import read_rows, replay
 
 CASES = [
@@ -26,6 +28,37 @@ def test_merge_equals_sequential_replay(spark, request, tmp_path, tables, job, t
     result = job(spark, path, out=out)
     got = Counter(tuple(r[c] for c in columns) for r in result.collect())
     assert got == expected
-    quarantined = {r["seq"] for r in spark.read.parquet(f"{out}/quarantine/{feed}.parquet").collect()}
+    quarantined = {r["seq"]: r["reason"] for r in spark.read.parquet(f"{out}/quarantine/{feed}.parquet").collect()}
     assert quarantined == rejected
     assert rejected, "the feed is expected to hold some invalid changes"
+
+
+def odd_feed(spark, folder: str, table: str):
+    """A table and a made-up feed with a NULL in each column of an after image, missing images and unknown ops."""
+    rows = spark.read.parquet(f"{folder}/{table}.parquet")
+    fields = [f.name for f in rows.schema.fields]
+    sample = [r.asDict() for r in rows.dropna().dropDuplicates(["shift_date"]).orderBy("shift_date").limit(8).collect()]
+    fresh = [{**r, "department": 99_000 + i} | ({"employee": 99_000 + i} if "employee" in r else {})
+             for i, r in enumerate(sample)]
+    changes = [("I", None, {**fresh[0], c: None}) for c in fields] + [("U", sample[1], {**fresh[1], c: None}) for c in fields]
+    changes += [("I", None, None), ("U", None, fresh[2]), ("U", sample[2], None), ("D", None, None), ("X", sample[3], fresh[3]),
+                (None, sample[3], fresh[3]), ("D", {**sample[3], "department": None}, None), ("I", None, fresh[4]),
+                ("I", None, fresh[4]), ("D", fresh[4], None), ("I", None, fresh[4]), ("U", sample[5], fresh[5])]
+    return rows, changes
+
+
+@pytest.mark.parametrize("job,table,feed,columns,key,check", CASES, ids=["production", "assignments"])
+def test_changes_with_nulls_or_without_images_are_quarantined(spark, sf0001, tmp_path, job, table, feed, columns, key, check):
+    rows, changes = odd_feed(spark, sf0001, table)
+    at = dt.datetime(2027, 1, 1)
+    schema = SCHEMAS[feed]
+    given = spark.createDataFrame([{"seq": i, "op": op, "before": b, "after": a, "changed_at": at}
+                                   for i, (op, b, a) in enumerate(changes)], schema)
+    folder = str(tmp_path / "in")
+    rows.write.parquet(f"{folder}/{table}.parquet")
+    given.coalesce(1).write.parquet(f"{folder}/{feed}.parquet")
+    expected, rejected = replay(read_rows(folder, table), read_rows(folder, feed), columns, key, check)
+    got = Counter(tuple(r[c] for c in columns) for r in job(spark, folder, out=str(tmp_path / "out")).collect())
+    quarantined = {r["seq"]: r["reason"] for r in spark.read.parquet(f"{tmp_path}/out/quarantine/{feed}.parquet").collect()}
+    assert got == expected and quarantined == rejected
+    assert set(rejected.values()) == {"malformed", "not_null", "not_found", "duplicate_key"}
