@@ -287,8 +287,8 @@ def prices_as_of(queries: DataFrame, intervals: DataFrame, given: DataFrame, las
             .withColumn("price", F.coalesce("price", "_gprice")).drop("_gname", "_gprice"))
 
 
-def shift_cost_as_of(db: Db) -> tuple[DataFrame, DataFrame]:
-    """(deltas, rejected): production cost deltas priced at the prices in force when each change was made."""
+def production_changes_as_of(db: Db) -> DataFrame:
+    """Each production change once, with its images' unit costs when it was made (``_ub``, ``_ua``) and ``reason``."""
     changes = once_per_seq(db["production_changes"])
     images = changes.select("seq", "changed_at", F.explode(F.array_compact(F.array(
         F.when(F.col("after").isNotNull(), F.struct(F.lit(1).alias("sign"), F.col("after.recipe").alias("recipe"))),
@@ -310,8 +310,12 @@ def shift_cost_as_of(db: Db) -> tuple[DataFrame, DataFrame]:
               .join(c_after, F.col("seq") == F.col("_sa"), "left"))
     no_cost = ((F.col("before").isNotNull() & F.col("_ub").isNull())
                | (F.col("after").isNotNull() & F.col("_ua").isNull()))
-    classified = joined.withColumn("reason", F.coalesce(after_amount_reason(),
-                                                        F.when(no_cost, F.lit(RECIPE_WITHOUT_UNIT_COST))))
+    return joined.withColumn("reason", F.coalesce(after_amount_reason(), F.when(no_cost, F.lit(RECIPE_WITHOUT_UNIT_COST))))
+
+
+def shift_cost_as_of(db: Db) -> tuple[DataFrame, DataFrame]:
+    """(deltas, rejected): production cost deltas priced at the prices in force when each change was made."""
+    classified = production_changes_as_of(db)
     rejected = classified.where(F.col("reason").isNotNull()).select("seq", "op", "before", "after",
                                                                     "changed_at", "reason")
     return _deltas(production_delta_lines(classified)), rejected
@@ -391,18 +395,20 @@ SELECT seq, name, old_price, new_price,
        || CAST(new_price AS VARCHAR) AS message
 FROM audit"""
 
-RECIPE_COST_CHANGES_SQL = f"""WITH {ACCEPTED_PRICES_SQL_CTE},
+RECIPE_COSTS_SQL_CTE = f"""{ACCEPTED_PRICES_SQL_CTE},
 latest AS (SELECT name, arg_max(price_per_unit, seq) AS p FROM acc_prices GROUP BY name),
 new_prices AS (SELECT i.name, COALESCE(l.p, i.price_per_unit) AS price_per_unit
                FROM ingredients i LEFT JOIN latest l ON l.name = i.name),
 {_unit_cost_cte("ingredients", "kept_old", "unit_old")},
-{_unit_cost_cte("new_prices", "kept_new", "unit_new")}
+{_unit_cost_cte("new_prices", "kept_new", "unit_new")}"""
+
+RECIPE_COST_CHANGES_SQL = f"""WITH {RECIPE_COSTS_SQL_CTE}
 SELECT r.recipe, o.u AS old_cost, n.u AS new_cost
 FROM (SELECT DISTINCT recipe FROM ingredients_in_recipes) r
 LEFT JOIN unit_old o ON o.recipe = r.recipe LEFT JOIN unit_new n ON n.recipe = r.recipe
 WHERE o.u IS DISTINCT FROM n.u"""
 
-SHIFT_COST_AS_OF_SQL = f"""WITH {ACCEPTED_PRICES_SQL_CTE},
+AS_OF_CHANGES_SQL_CTE = f"""{ACCEPTED_PRICES_SQL_CTE},
 ch AS (SELECT DISTINCT * FROM production_changes),
 img AS (SELECT seq, changed_at AS at, 1 AS sign, after.recipe AS recipe FROM ch WHERE after IS NOT NULL
         UNION ALL
@@ -423,7 +429,9 @@ cl AS (SELECT ch.*, ub.u AS ub, ua.u AS ua FROM ch
        LEFT JOIN ucost ua ON ua.seq = ch.seq AND ua.sign = 1),
 acc AS (SELECT * FROM cl
         WHERE NOT (after IS NOT NULL AND (after.amount IS NULL OR after.amount <= 0))
-          AND NOT (before IS NOT NULL AND ub IS NULL) AND NOT (after IS NOT NULL AND ua IS NULL)),
+          AND NOT (before IS NOT NULL AND ub IS NULL) AND NOT (after IS NOT NULL AND ua IS NULL))"""
+
+SHIFT_COST_AS_OF_SQL = f"""WITH {AS_OF_CHANGES_SQL_CTE},
 plines AS (
   SELECT CAST(after.shift_date AS DATE) AS shift_date, after.department AS department,
          ROUND(ua * after.amount, 2) AS delta FROM acc WHERE after IS NOT NULL

@@ -78,6 +78,24 @@ def batch_costs(production: DataFrame, costs: DataFrame) -> DataFrame:
                     F.round(F.col("cost_per_kilo") * F.col("amount"), 2).alias("line_cost")))
 
 
+def ingredient_cost_breakdown(db: Db) -> DataFrame:
+    """ingredient, kilograms, cost, cost_share: all production traced back to the ingredients of its recipes.
+
+    A batch is spread over its recipe's ingredient rows in proportion to their amounts. Batches are summed per
+    recipe first, so only one row per recipe meets the ingredient rows.
+    """
+    kept = kept_bridge_rows(db["ingredients_in_recipes"], db["ingredients"])
+    whole = kept.groupBy("recipe").agg(F.sum("amount").cast("double").alias("_whole"))
+    made = (db["production"].where(F.col("amount") > 0).groupBy("recipe")
+            .agg(F.sum("amount").cast("double").alias("_made")).join(whole, "recipe"))
+    used = F.col("_made") * F.col("amount").cast("double") / F.col("_whole")
+    per_ingredient = (kept.join(made, "recipe").groupBy("ingredient")
+                      .agg(F.sum(used).alias("kilograms"), F.sum(used * F.col("price_per_unit").cast("double")).alias("cost")))
+    total = per_ingredient.agg(F.sum("cost").alias("_total"))
+    return (per_ingredient.join(F.broadcast(total))  # a single row
+            .select("ingredient", "kilograms", "cost", (F.col("cost") / F.col("_total")).alias("cost_share")))
+
+
 def shift_material_cost(db: Db) -> DataFrame:
     """shift_date, department, material_cost decimal(18,2) per (day, department) with counted batches."""
     lines = batch_costs(db["production"], recipe_unit_cost(db))
@@ -321,3 +339,13 @@ SELECT date_trunc('month', shift_date)::DATE AS month, department,
             WHEN 1 THEN 'month' ELSE 'all' END AS level,
        COUNT(*) AS shifts, COUNT(cost) AS costed_shifts, CAST(SUM(cost) AS DECIMAL(28,2)) AS total_cost
 FROM shift_cost GROUP BY ROLLUP (date_trunc('month', shift_date)::DATE, department)"""
+
+INGREDIENT_COST_BREAKDOWN_SQL = """
+WITH kept AS (SELECT b.recipe, b.ingredient, b.amount::DOUBLE AS amount, i.price_per_unit::DOUBLE AS price
+              FROM ingredients_in_recipes b JOIN ingredients i ON i.name = b.ingredient
+              WHERE b.amount > 0 AND i.price_per_unit > 0),
+whole AS (SELECT recipe, SUM(amount) AS whole FROM kept GROUP BY recipe),
+spread AS (SELECT k.ingredient, p.amount::DOUBLE * k.amount / w.whole AS kg, k.price
+           FROM production p JOIN kept k ON k.recipe = p.recipe JOIN whole w ON w.recipe = p.recipe WHERE p.amount > 0)
+SELECT ingredient, SUM(kg) AS kilograms, SUM(kg * price) AS cost, SUM(kg * price) / SUM(SUM(kg * price)) OVER () AS cost_share
+FROM spread GROUP BY ingredient"""

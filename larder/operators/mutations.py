@@ -303,31 +303,6 @@ def delete_rows(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     return df.join(keys.select(*on).distinct(), on, "left_anti")
 
 
-def insert_rows(db: Db, table: str, rows: DataFrame) -> dict[str, DataFrame]:
-    """Validated append: ``rows`` are checked as the load job checks a table (row rules, the key
-    against existing and other new rows, foreign keys against the current parents).
-
-    Returns ``table`` (existing rows plus the accepted ones) and ``rejected`` (rows with rules).
-    """
-    from larder.operators.loading import truncate_dates, validate
-
-    existing = truncate_dates(db[table], table)
-    parents = {fk.parent: truncate_dates(db[fk.parent], fk.parent) for fk in FOREIGN_KEYS if fk.child == table}
-    if table == "production":
-        parents["ingredients_in_recipes"] = db["ingredients_in_recipes"]
-    tagged = (existing.withColumn("_new", F.lit(False))
-              .unionByName(truncate_dates(rows, table).withColumn("_new", F.lit(True))))
-    checked = validate(table, tagged.drop("_new"), parents)
-    cols = existing.columns
-    new_rows = truncate_dates(rows, table).dropDuplicates().select(*[F.col(c).alias(f"_n_{c}") for c in cols])
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_n_{c}")) for c in cols])
-    verdict = checked.join(new_rows, same, "left_semi")
-    keep = verdict.where(F.size("rules") == 0).drop("_copies", "rules")
-    old = existing.select(*[F.col(c).alias(f"_n_{c}") for c in cols])
-    added = keep.join(old, same, "left_anti")
-    return {"table": existing.unionByName(added), "rejected": verdict.where(F.size("rules") > 0).drop("_copies")}
-
-
 def price_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Prices that differ between two ingredients snapshots: name, old_price, new_price, message."""
     from larder.functions import money_text

@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import changes
+from larder.operators import changes, ledger
 from larder.operators.costing import WAGE
 from larder.plans._output import output_dir
 from larder.sources import read_tables, write_table
@@ -66,3 +66,8 @@ def ingredient_price_history(spark: SparkSession, path: str) -> DataFrame:
 
 def recipe_cost_changes(spark: SparkSession, path: str) -> DataFrame:
     return changes.recipe_cost_changes(read_tables(spark, path))
+
+
+def shift_cost_ledger(spark: SparkSession, path: str, wage: Decimal = WAGE) -> DataFrame:
+    """Every cost posting of both change feeds, with each shift's running total."""
+    return ledger.shift_cost_ledger(read_tables(spark, path), wage)

@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import integrity, ordering, profile, reports
+from larder.operators import integrity, ordering, patterns, profile, reports
 from larder.sources import read_tables
 
 
@@ -160,3 +160,18 @@ def nth_recipe_by_name(spark: SparkSession, path: str, positions: Iterable[int]
 
 def random_department_pick(spark: SparkSession, path: str, seed: int = 0, k: int = 1) -> DataFrame:
     return ordering.random_department_pick(_db(spark, path), seed, k)
+
+
+def work_streaks(spark: SparkSession, path: str) -> DataFrame:
+    """People who worked a week or longer without a day off."""
+    return patterns.work_streaks(read_tables(spark, path))
+
+
+def unusual_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Batches whose amount was probably mistyped by a factor of ten."""
+    return patterns.unusual_batches(read_tables(spark, path))
+
+
+def production_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Kilograms of each recipe to expect in the next four weeks, beside past forecasts and what was made."""
+    return patterns.production_forecast(read_tables(spark, path))

@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, int):
         return ("d", Decimal(v).normalize() if v != 0 else Decimal(0))
     if isinstance(v, float):
-        return ("f", round(v, 6))
+        return ("f", float(f"{v:.10g}"))
     if isinstance(v, dt.datetime):
         return ("t", v.replace(tzinfo=None).isoformat())
     if isinstance(v, dt.date):

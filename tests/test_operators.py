@@ -40,25 +40,6 @@ def test_random_pick_ignores_row_order_and_split(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b)) and len(a) == 4
 
 
-def test_insert_rows_rejects_bad_rows_and_key_clashes(spark):
-    db = Tables(spark, None, {
-        "recipes": load_rows(spark, "recipes", [{"name": "kaszanka"}]),
-        "ingredients": load_rows(spark, "ingredients", [{"name": "kasza", "price_per_unit": D("0.50")}]),
-        "ingredients_in_recipes": load_rows(spark, "ingredients_in_recipes", [
-            {"recipe": "kaszanka", "ingredient": "kasza", "amount": D("10")}]),
-    })
-    # Made-up rows for the test: a valid one, a key clash, a non-positive amount, an unknown recipe.
-    new = load_rows(spark, "ingredients_in_recipes", [
-        {"recipe": "kaszanka", "ingredient": "kasza", "amount": D("3")},
-        {"recipe": "kaszanka", "ingredient": "kasza", "amount": D("-1")},
-        {"recipe": "kaszanka ", "ingredient": "kasza", "amount": D("1")}])
-    out = mutations.insert_rows(db, "ingredients_in_recipes", new)
-    rules = {(r["recipe"], r["amount"]): set(r["rules"]) for r in out["rejected"].collect()}
-    assert rules[("kaszanka", D("-1.00"))] >= {"not_positive", "duplicate_key"}
-    assert "orphan" in rules[("kaszanka ", D("1.00"))]
-    assert out["table"].count() == 1
-
-
 def test_delete_rows_and_price_changes(spark):
     before = load_rows(spark, "ingredients", [{"name": "kasza", "price_per_unit": D("0.50")},
                                               {"name": "krew", "price_per_unit": D("10.50")}])
@@ -70,17 +51,6 @@ def test_delete_rows_and_price_changes(spark):
     assert [r["name"] for r in mutations.delete_rows(before, keys, ["name"]).collect()] == ["krew"]
 
 
-def test_insert_rows_keeps_null_amount_rows(spark):
-    db = Tables(spark, None, {
-        "recipes": load_rows(spark, "recipes", [{"name": "kaszanka"}]),
-        "ingredients": load_rows(spark, "ingredients", [{"name": "kasza", "price_per_unit": D("0.50")}]),
-        "ingredients_in_recipes": load_rows(spark, "ingredients_in_recipes", []),
-    })
-    new = load_rows(spark, "ingredients_in_recipes", [{"recipe": "kaszanka", "ingredient": "kasza"}])
-    out = mutations.insert_rows(db, "ingredients_in_recipes", new)
-    assert out["table"].count() == 1 and out["rejected"].count() == 0
-
-
 def test_previous_in_key_across_ranges(spark):
     # Made-up series: one key with many rows spread over many ranges, one key with a single row.
     rows = [("hot", s, s * 10) for s in range(1, 400, 3)] + [("cold", 50, 7)]

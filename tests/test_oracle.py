@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from larder.operators import costing, integrity, ordering, profile, reports
+from larder.operators import costing, integrity, ordering, patterns, profile, reports
 from larder.plans import costing as costing_jobs
 from larder.plans import reports as report_jobs
 from tests.oracle import assert_same_rows, duck
@@ -41,6 +41,8 @@ CASES = [
     (report_jobs.production_using_ingredient, reports.PRODUCTION_USING_INGREDIENT_SQL, None),
     (report_jobs.production_ingredients, reports.PRODUCTION_INGREDIENTS_SQL, None),
     (report_jobs.production_with_shifts, reports.PRODUCTION_WITH_SHIFTS_SQL, None),
+    (report_jobs.work_streaks, patterns.WORK_STREAKS_SQL, None),
+    (report_jobs.unusual_batches, patterns.UNUSUAL_BATCHES_SQL, None),
     (report_jobs.null_violations, integrity.NULL_VIOLATIONS_SQL, None),
     (report_jobs.duplicate_keys, integrity.DUPLICATE_KEYS_SQL, None),
     (report_jobs.double_booked_workers, integrity.DOUBLE_BOOKED_WORKERS_SQL, None),
