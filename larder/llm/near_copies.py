@@ -11,6 +11,7 @@ their similarity reaches the threshold; linked documents form a class.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from larder.operators.merge import connected_components
 SHINGLE = 5
 SKETCHES = 16
 TAKEN = 3
+_TRIPLES = np.array(list(combinations(range(SKETCHES), 3)))
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))[:, None]
 
 
@@ -131,27 +133,54 @@ def _compared(rows: DataFrame, sketches: DataFrame, pairs: DataFrame, least: flo
         _aligned(least), "u long, v long, similarity double"), "near_copy_links")
 
 
-def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
-    """u, v: members (key, content) of one key that ``links`` don't join, directly or through others."""
+def _triple_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each of ``_TRIPLES`` of which a text has all three sketches at hand."""
+    for batch in batches:
+        size = np.diff(batch.column("held").offsets.to_numpy())
+        flat = batch.column("held").flatten()
+        row = np.repeat(np.arange(len(size)), size)
+        keys, has = np.zeros((len(size), SKETCHES), np.uint64), np.zeros((len(size), SKETCHES), bool)
+        at = row, flat.field("sketch").to_numpy()
+        keys[at], has[at] = flat.field("key").to_numpy().view(np.uint64), True
+        whole = has[:, _TRIPLES].all(axis=2)
+        joint = np.zeros(whole.shape, np.uint64)
+        for place in _TRIPLES.T:
+            joint = mix(joint + keys[:, place])
+        chosen = pa.array(np.nonzero(whole)[0])
+        yield pa.RecordBatch.from_arrays([batch.column("content").take(chosen), batch.column("comp").take(chosen),
+                                          pa.array(joint[whole].view(np.int64))], names=["content", "comp", "key"])
+
+
+def _apart(sketches: DataFrame, links: DataFrame) -> DataFrame:
+    """u, v: further texts to compare, where texts that agree in a sketch are still in different classes.
+
+    Texts at the threshold agree in half of their sketches, those that only share a passage in few. So such groups
+    are split by agreement in three sketches at once, and in each part all texts of other classes are compared
+    with one drawn from it. Each triple draws anew.
+    """
     classes = connected_components(links.select("u", "v")).select(F.col("node").alias("content"), "comp")
-    members = stored(members.join(classes, "content", "left")
-                     .select("key", "content", F.coalesce("comp", "content").alias("comp")), "near_copy_members")
-    held = members.select("key", "comp").distinct()
-    # Classes are paired before their members, so a large class costs nothing where it is alone.
-    both = (held.select("key", F.col("comp").alias("comp_u")).join(held.select("key", F.col("comp").alias("comp_v")), "key")
-            .where(F.col("comp_u") < F.col("comp_v")))
-    for side in ("u", "v"):
-        both = both.join(members.select("key", F.col("comp").alias(f"comp_{side}"), F.col("content").alias(side)),
-                         ["key", f"comp_{side}"])
-    return both.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    texts = sketches.select("content", "keys").dropDuplicates(["content"]).join(classes, "content", "left")
+    members = stored(texts.select("content", F.coalesce("comp", "content").alias("comp"),
+                                  F.posexplode(F.slice("keys", 1, SKETCHES)).alias("sketch", "key")), "near_copy_members")
+    mixed = members.groupBy("key").agg(F.min("comp").alias("_low"), F.max("comp").alias("_high")).where("_low < _high")
+    held = (members.join(mixed.select("key"), "key").groupBy("content", "comp")
+            .agg(F.collect_list(F.struct("sketch", "key")).alias("held")).where(F.size("held") >= 3))
+    parts = stored(held.mapInArrow(_triple_keys, "content long, comp long, key long"), "near_copy_parts")
+    drawn = (parts.groupBy("key").agg(
+        F.min("comp").alias("_low"), F.max("comp").alias("_high"),
+        F.min(F.struct(F.xxhash64("content", "key").alias("draw"), F.col("content").alias("v"), F.col("comp").alias("_comp"))).alias("_drawn"))
+             .where("_low < _high").select("key", "_drawn.v", "_drawn._comp"))
+    return (parts.join(drawn, "key").where(F.col("comp") != F.col("_comp"))
+            .select(F.greatest("content", "v").alias("u"), F.least("content", "v").alias("v")).distinct())
 
 
 def near_copy_links(documents: DataFrame, least: float = 0.8) -> DataFrame:
     """u, v, similarity: links between different texts, by the hash of their contents.
 
     Within the documents that agree in a key each is compared with the first, once, however many
-    keys they share. Those that are not linked by then, directly or through others, are compared with
-    each other, so any two texts that agree in a key are in one class or were compared. Copies count as one text.
+    keys they share. Where a key then still holds several classes, its texts are dealt anew by agreement in
+    three sketches and compared with one of each part. So the texts compared grow with the
+    documents and not with their pairs, and no group is capped. Copies count as one text.
     """
     rows = documents.where(F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("content"))
@@ -162,29 +191,29 @@ def near_copy_links(documents: DataFrame, least: float = 0.8) -> DataFrame:
     pairs = stored(keys.join(groups, "key").where(F.col("content") != F.col("v"))
                    .select(F.col("content").alias("u"), "v").distinct(), "near_copy_pairs")
     links = _compared(rows, sketches, pairs, least)
-    members = keys.join(groups, "key").where(F.col("content") != F.col("v")).select("key", "content").distinct()
-    rest = stored(_apart(members, links).join(pairs, ["u", "v"], "left_anti"), "near_copy_pairs")
+    rest = stored(_apart(sketches, links).join(pairs, ["u", "v"], "left_anti"), "near_copy_pairs")
     return links.unionByName(_compared(rows, sketches, rest, least))
 
 
 def near_copies(documents: DataFrame, least: float = 0.8) -> DataFrame:
-    """doc_id, class_id, class_size, kept: one row per document, near-copies sharing a class.
+    """doc_id, class_id, class_size, kept, content: one row per document, near-copies sharing a class.
 
     Two texts are linked when at least ``least`` of their shingles align in order; a class is
     everything linked, directly or through others, with all exact copies. ``class_id`` is
     the smallest doc_id of the class, whose document stays. Words are runs of characters other than
     white space, ASCII letters in either case. A text without words, or NULL, is in a class of its own,
-    as is a document whose doc_id is NULL. Rows repeated under one doc_id share their verdict.
+    as is a document whose doc_id is NULL. ``content`` is the text's hash, by which texts that
+    share a doc_id are told apart; rows repeated whole share their verdict.
     """
     links = near_copy_links(documents, least)
     classes = connected_components(links.select("u", "v")).select(F.col("node").alias("content"), "comp")
     named = F.col("doc_id").isNotNull() & F.coalesce(F.col("text").rlike(r"[^\x00-\x20]"), F.lit(False))
     rows = documents.select("doc_id", F.when(named, F.xxhash64("text")).alias("content"))
     rows = stored(rows.join(classes, "content", "left")
-                  .select("doc_id", F.coalesce("comp", "content").alias("comp")), "near_copy_classes")
+                  .select("doc_id", "content", F.coalesce("comp", "content").alias("comp")), "near_copy_classes")
     sizes = (rows.where(F.col("comp").isNotNull()).groupBy("comp")
              .agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size")).where("class_size > 1"))
     return rows.join(sizes, "comp", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1).cast("long")).alias("class_size"),
-        F.coalesce(F.col("class_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
+        F.coalesce(F.col("class_id") == F.col("doc_id"), F.lit(True)).alias("kept"), "content")
