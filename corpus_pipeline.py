@@ -13,15 +13,14 @@ from larder.llm.columnar import stored
 from larder.llm.jobs import default_tokenizer
 
 
-def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``docs`` without those whose verdict (doc_id, kept) is to drop them."""
-    dropped = stored(verdicts.where(~F.col("kept")).select("doc_id").distinct(), "dropped_documents")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns an operator needs, with the whole row in ``document``, so that no other column can clash with its own."""
+    return docs.select(*needed, F.struct("*").alias("document"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality policy."""
-    return quality.rule_ledger(docs).where(quality.passes(max(quality.POLICIES))).select(docs.columns)
+    """Documents that pass the quality policy. A NULL or empty text has no words and goes."""
+    return quality.rule_ledger(_set_aside(docs, "text")).where(quality.passes(max(quality.POLICIES))).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,13 +34,19 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-copies."""
-    return _without(docs, near_copies.near_copies(docs))
+    """One document of each class of near-copies; texts without words and documents without a doc_id stay.
+
+    Another text under the doc_id of a dropped one stays too.
+    """
+    dropped = stored(near_copies.near_copies(docs.select("doc_id", "text")).where(~F.col("kept"))
+                     .select(F.col("doc_id").alias("_dropped"), F.col("content").alias("_content")).distinct(), "dropped_documents")
+    same = (docs["doc_id"] == dropped["_dropped"]) & (F.xxhash64(docs["text"]) == dropped["_content"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample in which sources, languages and topics have their target weights."""
-    return mixing.mix_sources(docs).where("mixing.kept").select(docs.columns)
+    """A sample in which sources, languages and topics have their target weights; NULL is a source and language of its own."""
+    return mixing.mix_sources(_set_aside(docs, "doc_id", "text", "source", "lang")).where("mixing.kept").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
