@@ -155,8 +155,8 @@ def _apart(sketches: DataFrame, links: DataFrame) -> DataFrame:
     """u, v: further texts to compare, where texts that agree in a sketch are still in different classes.
 
     Texts at the threshold agree in half of their sketches, those that only share a passage in few. So such groups
-    are split by agreement in three sketches at once, and in each part all texts of other classes are compared
-    with one drawn from it. Each triple draws anew.
+    are split by agreement in three sketches at once, and in each part a text of one class, drawn at random, is compared
+    with one of every other class. Each triple draws anew.
     """
     classes = connected_components(links.select("u", "v")).select(F.col("node").alias("content"), "comp")
     texts = sketches.select("content", "keys").dropDuplicates(["content"]).join(classes, "content", "left")
@@ -166,11 +166,12 @@ def _apart(sketches: DataFrame, links: DataFrame) -> DataFrame:
     held = (members.join(mixed.select("key"), "key").groupBy("content", "comp")
             .agg(F.collect_list(F.struct("sketch", "key")).alias("held")).where(F.size("held") >= 3))
     parts = stored(held.mapInArrow(_triple_keys, "content long, comp long, key long"), "near_copy_parts")
-    drawn = (parts.groupBy("key").agg(
-        F.min("comp").alias("_low"), F.max("comp").alias("_high"),
-        F.min(F.struct(F.xxhash64("content", "key").alias("draw"), F.col("content").alias("v"), F.col("comp").alias("_comp"))).alias("_drawn"))
-             .where("_low < _high").select("key", "_drawn.v", "_drawn._comp"))
-    return (parts.join(drawn, "key").where(F.col("comp") != F.col("_comp"))
+    # One text stands for each class of a part, so a large class costs no more than a small one.
+    of_class = (parts.groupBy("key", "comp")
+                .agg(F.min(F.struct(F.xxhash64("content", "key").alias("draw"), "content"))["content"].alias("content")))
+    drawn = of_class.groupBy("key").agg(F.count(F.lit(1)).alias("_classes"), F.min(F.struct(
+        F.xxhash64("comp", "key").alias("draw"), F.col("content").alias("v"))).alias("_drawn")).where("_classes > 1")
+    return (of_class.join(drawn.select("key", "_drawn.v"), "key").where(F.col("content") != F.col("v"))
             .select(F.greatest("content", "v").alias("u"), F.least("content", "v").alias("v")).distinct())
 
 
@@ -179,7 +180,7 @@ def near_copy_links(documents: DataFrame, least: float = 0.8) -> DataFrame:
 
     Within the documents that agree in a key each is compared with the first, once, however many
     keys they share. Where a key then still holds several classes, its texts are dealt anew by agreement in
-    three sketches and compared with one of each part. So the texts compared grow with the
+    three sketches, and one text of each class there is compared with a drawn one. So the texts compared grow with the
     documents and not with their pairs, and no group is capped. Copies count as one text.
     """
     rows = documents.where(F.col("text").isNotNull()).select(
