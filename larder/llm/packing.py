@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import os
 import random
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,17 +30,16 @@ ITEM = "struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long>"
 WELL_FILLED = 0.97
 _CACHED_WORDS = 1_500_000
 # Marks after a letter or digit and before a space are tokens of their own.
-_MARK = re.compile(r"(?<=[a-z0-9ß-öø-ÿ])([.,]) ")
+_MARK, _MARK_APART = "([A-Za-z0-9ß-öø-ÿ])([.,]) ", r"\1 \2 "
 
 
-def _words(text: str) -> list[str]:
-    """Parts of a text whose ids in a row are the text's, alike in either case where that is safe.
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Parts of each text whose ids in a row are the text's.
 
-    The final form of sigma, a dotted capital I and special tokens depend on case.
+    A-Z become lower case, so that fewer parts differ, but for texts that may hold special tokens.
     """
-    if "<" not in text and "Σ" not in text and "İ" not in text:
-        text = text.lower()
-    return _MARK.sub(r" \1 ", text.replace("\n", " ")).split(" ")
+    plain = pc.if_else(pc.match_substring(texts, "<"), texts, pc.ascii_lower(texts))
+    return pc.split_pattern(pc.replace_substring_regex(pc.replace_substring(plain, "\n", " "), _MARK, _MARK_APART), " ")
 
 
 class WordEncoder:
@@ -63,16 +62,28 @@ class WordEncoder:
         ids = np.array(encoded.ids, "<u4").tobytes()
         self.known.update((word, ids[a:b]) for word, a, b in zip(words, cuts.tolist(), cuts[1:].tolist()))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        parts = [_words(text) for text in texts]
-        new = list(set().union(*parts).difference(self.known))
-        for at in range(0, len(new), 1000):
-            self._learn(new[at:at + 1000])
-        out = [b"".join(map(self.known.__getitem__, words)) for words in parts]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and the n + 1 offsets of the texts there.
+
+        Each distinct word is looked up once; numpy then gathers the ids of all words.
+        """
+        parts = _words(texts)
+        coded = parts.flatten().dictionary_encode()
+        words, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        found = list(map(self.known.get, words))
+        missing = [n for n, ids in enumerate(found) if ids is None]
+        for at in range(0, len(missing), 1000):
+            self._learn([words[n] for n in missing[at:at + 1000]])
+        for n in missing:
+            found[n] = self.known[words[n]]
         if len(self.known) > _CACHED_WORDS:
             self.known = {"": b""}
-        return out
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begin = np.cumsum(sizes) - sizes
+        size = sizes[codes]
+        ends = np.append(0, np.cumsum(size))
+        places = np.arange(ends[-1]) + np.repeat(begin[codes] - ends[:-1], size)
+        return np.frombuffer(b"".join(found), "<u4")[places], ends[np.append(0, np.cumsum(pc.list_value_length(parts)))]
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -83,17 +94,21 @@ def _cut(tokenizer_file: str, capacity: int, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _encoders.setdefault(tokenizer_file, None) or WordEncoder(tokenizer_file)
         _encoders[tokenizer_file] = encoder
-        end = np.array([end_id], "<u4").tobytes()
-        for batch in slices(batches):
-            rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                             names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        for batch in slices(batches, most_bytes=12 << 20):
+            ids, offsets = encoder.encode(batch.column("text"))
+            ids = np.insert(ids, offsets[1:], end_id)
+            offsets = offsets + np.arange(len(offsets))
+            length = np.diff(offsets)
+            pieces = -(-length // capacity)
+            doc = np.repeat(np.arange(len(length)), pieces)
+            piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * capacity
+            size = np.minimum(length[doc] - start, capacity)
+            first = offsets[doc] + start
+            checks = [zlib.crc32(ids[a:b]) for a, b in zip(first.tolist(), (first + size).tolist())]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start),
+                pa.array(size), pa.array(checks, pa.int64())], names=["doc_id", "piece", "start", "length", "ids_crc32"])
     return cut
 
 
@@ -160,7 +175,8 @@ def evolve(lengths: list[int], capacity: int, elites: list[list[int]], seed: int
            population: int = 6) -> list[int]:
     """The bin of each item in the best packing found; ``elites`` are packings in the same form to start from.
 
-    It stops as soon as no packing can have fewer bins.
+    The others to start from are random: items fill one bin after another in random order. Crossovers
+    make all better ones. It stops as soon as no packing can have fewer bins.
     """
     draw = random.Random(seed)
     least = -(-sum(lengths) // capacity)
@@ -170,13 +186,15 @@ def evolve(lengths: list[int], capacity: int, elites: list[list[int]], seed: int
         for i, b in enumerate(bin_of):
             bins[b].append(i)
         pool.append(Packing(lengths, capacity, bins))
-    noise = 0.0
-    while len(pool) < population and not any(len(p.bins) == least for p in pool):
-        packing = Packing(lengths, capacity)
-        for i in sorted(range(len(lengths)), key=lambda i: -lengths[i] * (1 + noise * draw.random())):
-            packing.best_fit(i)
-        pool.append(packing)
-        noise += 0.1
+    while len(pool) < population:
+        bins, free = [], 0
+        for i in draw.sample(range(len(lengths)), len(lengths)):
+            if not bins or lengths[i] > free:
+                bins.append([])
+                free = capacity
+            bins[-1].append(i)
+            free -= lengths[i]
+        pool.append(Packing(lengths, capacity, bins))
     pool.sort(key=Packing.cost)
     for _ in range(generations):
         if len(pool[0].bins) == least:
