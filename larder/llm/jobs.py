@@ -31,11 +31,14 @@ def pack_documents(spark: SparkSession, path: str) -> DataFrame:
     return packing.pack_documents(documents(spark, path), default_tokenizer())
 
 
-def secret_spans(spark: SparkSession, path: str) -> DataFrame:
-    """Secrets in every document: counts by kind, a digest of the base kinds' spans, and all spans."""
+def secret_spans(spark: SparkSession, path: str, ledger: DataFrame | None = None) -> DataFrame:
+    """Secrets in every document: counts by kind, a digest of the base kinds' spans, and all spans.
+
+    Contents that ``ledger``, the stored result of earlier scans, already covers are not scanned again.
+    """
     docs = documents(spark, path).select("doc_id", "text")
-    ledger = stored(secrets.scan_unseen(docs), "secret_ledger")
-    found = secrets.findings(docs, ledger)
+    scanned = stored(secrets.scan_unseen(docs, ledger), "secret_ledger")
+    found = secrets.findings(docs, scanned if ledger is None else ledger.unionByName(scanned))
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

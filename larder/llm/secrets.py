@@ -38,6 +38,7 @@ RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 BASE_KINDS = ("assign", "access", "hex")
+_RUN = 256
 
 
 def _spans(text: Column, rule: Rule) -> Column:
@@ -47,18 +48,32 @@ def _spans(text: Column, rule: Rule) -> Column:
     parts = F.zip_with(F.zip_with(F.split(text, rule.pattern, -1), found, lambda gap, m: F.struct(
         F.length(gap).cast("long").alias("gap"), F.length(m).cast("long").alias("size"))),
         groups, lambda s, g: F.struct(s["gap"].alias("gap"), s["size"].alias("size"), F.length(g).alias("group")))
-    start = F.struct(F.lit(0).cast("long").alias("at"),
-                     F.array().cast("array<struct<start:long,end:long>>").alias("spans"))
+    nothing = F.array().cast("array<struct<start:long,end:long>>")
+    zero = F.lit(0).cast("long")
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + part["gap"]
-        end = begin + F.coalesce(part["size"], F.lit(0).cast("long"))
+        end = begin + F.coalesce(part["size"], zero)
         span = F.array(F.struct(begin.alias("start"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(part["group"] >= rule.least, F.concat(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
-    nothing = F.array().cast("array<struct<start:long,end:long>>")
-    return F.when(text.rlike(rule.pattern), F.aggregate(parts, start, step, lambda s: s["spans"])).otherwise(nothing)
+    def within(run: Column) -> Column:
+        return F.aggregate(run, F.struct(zero.alias("at"), nothing.alias("spans")), step)
+
+    def begins(runs: Column) -> Column:
+        return F.aggregate(runs, F.array(zero), lambda known, run: F.concat(
+            known, F.array(F.element_at(known, -1) + run["at"])))
+
+    def shifted(run: Column, begin: Column) -> Column:
+        return F.transform(run["spans"], lambda s: F.struct((s["start"] + begin).alias("start"), (s["end"] + begin).alias("end")))
+
+    # Adding to an array copies it, so places are summed within runs of matches, and the runs' lengths after that.
+    runs = F.transform(F.array(parts), lambda all_parts: F.transform(
+        F.sequence(F.lit(1), F.size(all_parts), F.lit(_RUN)), lambda at: within(F.slice(all_parts, at, _RUN))))
+    spans = F.transform(runs, lambda run: F.flatten(F.zip_with(
+        run, F.slice(begins(run), 1, F.size(run)), shifted)))
+    return F.when(text.rlike(rule.pattern), spans[0]).otherwise(nothing)
 
 
 def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -71,7 +86,9 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: tup
     blobs = versions.select(F.sha2(text, 256).alias("blob"), text.alias("text"))
     if ledger is not None:
         seen = ledger.groupBy("blob").agg(F.collect_set(F.concat_ws("@", "rule", "version")).alias("seen"))
-        blobs = blobs.join(seen, "blob", "left")
+        current = F.array(*[F.lit(f"{r.kind}@{r.version}") for r in rules])
+        blobs = blobs.join(seen, "blob", "left").where(
+            F.col("seen").isNull() | (F.size(F.array_except(current, F.col("seen"))) > 0))
     else:
         blobs = blobs.withColumn("seen", F.lit(None).cast("array<string>"))
     blobs = blobs.dropDuplicates(["blob"])
