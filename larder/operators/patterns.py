@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import day
+from larder.operators.dealing import dealt
 from larder.operators.joins import broadcast_if_small
 
 Db = Mapping[str, DataFrame]
@@ -19,7 +20,8 @@ AVERAGED_PERIODS = 6
 
 def work_streaks(db: Db, min_days: int = 7) -> DataFrame:
     """employee, first_day, last_day, days, departments: runs of ``min_days`` or more consecutive days, all worked."""
-    worked = db["workers_on_shifts"].select("employee", day("shift_date").alias("_day"), "department").distinct()
+    rows = db["workers_on_shifts"].select("employee", day("shift_date").alias("_day"), "department")
+    worked = dealt(rows, "employee").distinct()
     # Along a run of days, a day and its rank grow alike, so their difference names the run.
     rank = F.dense_rank().over(Window.partitionBy("employee").orderBy("_day"))
     return (worked.withColumn("_run", F.date_sub("_day", rank)).groupBy("employee", "_run")

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import mutations, reports
+from larder.operators import mutations, patterns, reports
 from larder.plans import reports as report_jobs
 from larder.sources import Tables, load_rows, read_tables, scan_table, write_tables
 
@@ -29,6 +29,25 @@ def test_hints_pick_the_join_and_keep_the_rows(spark, sf001, hint, node):
     assert Counter(map(tuple, hinted.collect())) == base
 
 
+@pytest.fixture
+def fixed_plans(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def below_shuffles(plan: str) -> list[str]:
+    """The operator that feeds each shuffle of ``plan``."""
+    lines = plan.splitlines()
+    return [after.split("- ")[-1] for line, after in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+
+
+@pytest.mark.parametrize("query", [patterns.work_streaks])
+def test_assignments_are_shuffled_once_and_not_grouped_before(spark, sf0001, fixed_plans, query):
+    fed_by = below_shuffles(plan_text(query(read_tables(spark, sf0001))))
+    assert len(fed_by) == 1 and "Aggregate" not in fed_by[0]
+
+
 def test_filters_and_pruning_reach_the_scan(spark, sf001):
     plan = plan_text(report_jobs.production_by_amount(spark, sf001))
     assert "PushedFilters: [IsNotNull(amount), EqualTo(amount,60.00)]" in plan
