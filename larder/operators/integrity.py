@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from larder.functions import date_text, day, ts_text
 from larder.operators.costing import unit_costs
+from larder.operators.dealing import dealt
 from larder.operators.joins import broadcast_if_small
 from larder.schema import (AMOUNT_MESSAGE, DATE_COLUMNS, FOREIGN_KEYS, KEYS, NO_UNIT_COST_MESSAGE,
                            NOT_NULL, PRICE_MESSAGE, SNAPSHOT_TABLES, TEXT_LIMITS, ForeignKey)
@@ -88,7 +89,8 @@ def duplicate_keys(db: Db) -> DataFrame:
 
 def double_booked_workers(db: Db) -> DataFrame:
     """employee, shift_date (a day), assignments, departments for people on 2+ rows of one day."""
-    return (db["workers_on_shifts"].groupBy("employee", day("shift_date").alias("shift_date"))
+    rows = db["workers_on_shifts"].select("employee", day("shift_date").alias("shift_date"), "department")
+    return (dealt(rows, "employee", "shift_date").groupBy("employee", "shift_date")
             .agg(F.count(F.lit(1)).alias("assignments"), F.count_distinct("department").alias("departments"))
             .where(F.col("assignments") >= 2))
 

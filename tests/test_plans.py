@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import mutations, patterns, reports
+from larder.operators import integrity, mutations, patterns, reports
 from larder.plans import reports as report_jobs
 from larder.sources import Tables, load_rows, read_tables, scan_table, write_tables
 
@@ -42,7 +42,7 @@ def below_shuffles(plan: str) -> list[str]:
     return [after.split("- ")[-1] for line, after in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
 
 
-@pytest.mark.parametrize("query", [patterns.work_streaks])
+@pytest.mark.parametrize("query", [integrity.double_booked_workers, patterns.work_streaks])
 def test_assignments_are_shuffled_once_and_not_grouped_before(spark, sf0001, fixed_plans, query):
     fed_by = below_shuffles(plan_text(query(read_tables(spark, sf0001))))
     assert len(fed_by) == 1 and "Aggregate" not in fed_by[0]
