@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import integrity, mutations, patterns, reports
+from larder.operators import changes, integrity, mutations, patterns, reports
 from larder.plans import reports as report_jobs
 from larder.sources import Tables, load_rows, read_tables, scan_table, write_tables
 
@@ -48,6 +48,12 @@ def test_assignments_are_shuffled_once_and_not_grouped_before(spark, sf0001, fix
     assert len(fed_by) == 1 and "Aggregate" not in fed_by[0]
 
 
+def test_changes_are_priced_once(spark, sf0001, fixed_plans):
+    db = read_tables(spark, sf0001)
+    for query in (changes.production_changes_as_of,):
+        assert plan_text(query(db)).count("Generate explode(sequence(") == (query is changes.production_changes_as_of)
+
+
 def test_filters_and_pruning_reach_the_scan(spark, sf001):
     plan = plan_text(report_jobs.production_by_amount(spark, sf001))
     assert "PushedFilters: [IsNotNull(amount), EqualTo(amount,60.00)]" in plan
