@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import day, null_as_text
+from larder.operators.joins import broadcast_if_small
 
 Db = Mapping[str, DataFrame]
 
@@ -226,7 +227,9 @@ def production_with_shifts(db: Db, hint: str | None = None) -> DataFrame:
     shifts = db["shifts"].select("date_of_shift", F.col("department").alias("shift_department"), "cost",
                                  day("date_of_shift").alias("_sday"))
     cond = (F.col("department") == F.col("shift_department")) & (F.col("_day") == F.col("_sday"))
-    return (prod.join(_hinted(shifts, hint), cond, "inner")
+    # Hashing the shifts leaves the batches, by far the more numerous, unsorted.
+    shifts = _hinted(shifts, hint) if hint else broadcast_if_small(shifts, otherwise=JOIN_HINTS["hash"])
+    return (prod.join(shifts, cond, "inner")
             .select("shift_date", "department", "recipe", "amount", "date_of_shift", "shift_department", "cost"))
 
 

@@ -48,6 +48,14 @@ def test_assignments_are_shuffled_once_and_not_grouped_before(spark, sf0001, fix
     assert len(fed_by) == 1 and "Aggregate" not in fed_by[0]
 
 
+def test_many_shifts_are_hashed_and_batches_stay_unsorted(spark, sf0001, fixed_plans):
+    db = read_tables(spark, sf0001)
+    shifts = spark.range(500_001).selectExpr("timestamp_ntz'2024-01-01 00:00:00' AS date_of_shift", "id AS department",
+                                             "CAST(NULL AS DECIMAL(8,2)) AS cost")
+    plan = plan_text(reports.production_with_shifts(db.replace(shifts=shifts)))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_changes_are_priced_once(spark, sf0001, fixed_plans):
     db = read_tables(spark, sf0001)
     for query in (changes.production_changes_as_of,):
