@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import changes, integrity, mutations, patterns, reports
+from larder.operators import changes, costing, integrity, mutations, patterns, reports
 from larder.plans import reports as report_jobs
 from larder.sources import Tables, load_rows, read_tables, scan_table, write_tables
 
@@ -48,6 +48,11 @@ def test_assignments_are_shuffled_once_and_not_grouped_before(spark, sf0001, fix
     assert len(fed_by) == 1 and "Aggregate" not in fed_by[0]
 
 
+def test_ingredients_of_batches_are_summed_without_a_shuffle(spark, sf0001, fixed_plans):
+    plan = plan_text(costing.ingredient_requirements(read_tables(spark, sf0001)))
+    assert sum("hashpartitioning(shift_date" in line for line in plan.splitlines()) == 1
+
+
 def test_many_shifts_are_hashed_and_batches_stay_unsorted(spark, sf0001, fixed_plans):
     db = read_tables(spark, sf0001)
     shifts = spark.range(500_001).selectExpr("timestamp_ntz'2024-01-01 00:00:00' AS date_of_shift", "id AS department",
