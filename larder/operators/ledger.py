@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from larder.functions import day
 from larder.operators.changes import AS_OF_CHANGES_SQL_CTE, once_per_seq, production_changes_as_of
 from larder.operators.costing import WAGE
+from larder.sources.tables import stored
 
 Db = Mapping[str, DataFrame]
 SHIFT = ["shift_date", "department"]
@@ -63,9 +64,9 @@ def shift_cost_ledger(db: Db, wage: Decimal = WAGE) -> DataFrame:
         return F.round(F.col(unit) * F.coalesce(f"{image}.amount", F.lit(Decimal("0.00"))), 2)
 
     pay = F.lit(wage).cast("decimal(18,2)")
-    return with_running_total(
-        postings(production, "production", cost("_ub", "before"), cost("_ua", "after"))
-        .unionByName(postings(once_per_seq(db["assignment_changes"]), "assignment", pay, pay)))
+    posted = (postings(production, "production", cost("_ub", "before"), cost("_ua", "after"))
+              .unionByName(postings(once_per_seq(db["assignment_changes"]), "assignment", pay, pay)))
+    return with_running_total(stored(posted, "postings"))  # read twice, but priced once
 
 
 SHIFT_COST_LEDGER_SQL = f"""WITH {AS_OF_CHANGES_SQL_CTE},

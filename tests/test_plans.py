@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import changes, costing, integrity, mutations, patterns, reports
+from larder.operators import changes, costing, integrity, ledger, mutations, patterns, reports
 from larder.plans import reports as report_jobs
 from larder.sources import Tables, load_rows, read_tables, scan_table, write_tables
 
@@ -63,7 +63,7 @@ def test_many_shifts_are_hashed_and_batches_stay_unsorted(spark, sf0001, fixed_p
 
 def test_changes_are_priced_once(spark, sf0001, fixed_plans):
     db = read_tables(spark, sf0001)
-    for query in (changes.production_changes_as_of,):
+    for query in (changes.production_changes_as_of, ledger.shift_cost_ledger):
         assert plan_text(query(db)).count("Generate explode(sequence(") == (query is changes.production_changes_as_of)
 
 
