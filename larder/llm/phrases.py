@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ LONGEST = 4
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 MOST_ENTRIES = 1_000_000
 SLICE_BYTES = 2 << 20
+ROW_WORDS = 1 << 10
+STREAMS = "slice long, stream array<int>, held array<struct<place:int,lang:string,word:string,n:long>>"
 _WIDE = 16  # trie nodes with more children get a stretch of the table of their own
 _KIND = np.zeros(256, np.uint8)
 _KIND[[9, 32]] = 1
@@ -51,11 +54,12 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.nda
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each slice of texts: its distinct words with their counts, and a stream of these words' places.
+    """For each slice of texts a stream of its distinct words' places, and these words with their counts.
 
-    Places count from 1, and 0 stands between pieces of text.
+    Places count from 1, and a 0 stands before each piece of text. Both are spread over short rows.
     """
-    for batch in slices(batches, most_bytes=SLICE_BYTES):
+    first = TaskContext.get().partitionId() << 32
+    for slice_id, batch in enumerate(slices(batches, most_bytes=SLICE_BYTES), first):
         words, row, new_piece = split_words(batch.column("text"))
         langs = batch.column("lang").dictionary_encode()
         code = langs.indices.to_numpy()[row].astype(np.int64) * len(words.dictionary) + words.indices.to_numpy()
@@ -66,22 +70,36 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream[np.arange(len(place)) + np.cumsum(new_piece)] = place + 1
         lang, word = np.divmod(distinct, len(words.dictionary))
         held = pa.StructArray.from_arrays([
-            langs.dictionary.take(pa.array(lang)), words.dictionary.take(pa.array(word)).cast(pa.string()),
-            pa.array(np.bincount(place))], names=["lang", "word", "n"])
-        yield pa.RecordBatch.from_arrays([pa.array([stream], pa.list_(pa.int32())), pa.ListArray.from_arrays(
-            pa.array([0, len(held)], pa.int32()), held)], names=["stream", "held"])
+            pa.array(np.arange(1, len(distinct) + 1, dtype=np.int32)), langs.dictionary.take(pa.array(lang)), words.dictionary.take(pa.array(word)).cast(pa.string()),
+            pa.array(np.bincount(place))], names=["place", "lang", "word", "n"])
+        rows = _short_rows(stream)
+        spread = np.linspace(0, len(held), len(rows) + 1).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), slice_id)), rows, pa.ListArray.from_arrays(
+            pa.array(spread), held)], names=["slice", "stream", "held"])
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streams of words' global numbers, with a single 0 wherever no phrase can go on."""
-    for batch in batches:
-        for stream, ids in zip(batch.column("stream"), batch.column("ids")):
-            stream, places, numbers = stream.values.to_numpy(), *(ids.values.field(c).to_numpy() for c in ("place", "id"))
-            number = np.zeros(max(stream.max(), places.max()) + 1, np.int32)
-            number[places] = numbers
-            stream = number[stream]
-            stream = stream[np.append(True, (stream[1:] != 0) | (stream[:-1] != 0))]
-            yield pa.RecordBatch.from_arrays([pa.array([stream], pa.list_(pa.int32()))], names=["stream"])
+def _short_rows(stream: np.ndarray) -> pa.ListArray:
+    """A stream in rows of about ``ROW_WORDS`` places, each from a 0 on, so that no piece of text is cut.
+
+    Spark reads and sends thousands of rows at once, which must fit into memory together.
+    """
+    breaks = np.flatnonzero(stream == 0)
+    cuts = breaks[np.diff(breaks // ROW_WORDS, prepend=0) > 0]
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], cuts, [len(stream)]]), pa.int32()), pa.array(stream))
+
+
+def _numbered(streams: pa.Table, words: pa.Table) -> pa.Table:
+    """One slice's streams in words' global numbers, with a single 0 wherever no phrase can go on."""
+    stream, places = _joined(streams.column("stream").combine_chunks()), words.column("place").to_numpy()
+    number = np.zeros(max(stream.max(), places.max(initial=0)) + 1, np.int32)
+    number[places] = words.column("id").to_numpy()
+    stream = number[stream]
+    stream = stream[np.append(True, (stream[1:] != 0) | (stream[:-1] != 0))]
+    return pa.table({"stream": _short_rows(stream)})
+
+
+def _joined(streams: pa.ListArray) -> np.ndarray:
+    return streams.flatten().to_numpy()
 
 
 @dataclass(frozen=True)
@@ -157,21 +175,20 @@ def _extend(broadcast) -> callable:
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie: Trie = broadcast.value
         words = trie.phrases.shape[1]
-        for batch in batches:
-            for row in batch.column("stream"):
-                stream = np.append(row.values.to_numpy(), np.int32(0))
-                at, phrase = walk(trie, stream)
-                following = stream[at + words]
-                held = following > 0
-                if trie.whole:  # the phrase's last words must be frequent too
-                    accepted = np.zeros(len(stream) + 1, bool)
-                    accepted[at] = True
-                    held &= accepted[at + 1]
-                found, n = np.unique(phrase[held].astype(np.int64) << 32 | following[held], return_counts=True)
-                columns = [*trie.phrases[found >> 32].T, (found & 0xFFFFFFFF).astype(np.int32)]
-                columns += [np.zeros(len(found), np.int32)] * (LONGEST - len(columns))
-                yield pa.RecordBatch.from_arrays([*[pa.array(np.ascontiguousarray(c), pa.int32()) for c in columns],
-                                                  pa.array(n)], names=[*WORDS, "n"])
+        for batch in slices(batches, "stream", SLICE_BYTES):
+            stream = np.append(_joined(batch.column("stream")), np.int32(0))
+            at, phrase = walk(trie, stream)
+            following = stream[at + words]
+            held = following > 0
+            if trie.whole:  # the phrase's last words must be frequent too
+                accepted = np.zeros(len(stream) + 1, bool)
+                accepted[at] = True
+                held &= accepted[at + 1]
+            found, n = np.unique(phrase[held].astype(np.int64) << 32 | following[held], return_counts=True)
+            columns = [*trie.phrases[found >> 32].T, (found & 0xFFFFFFFF).astype(np.int32)]
+            columns += [np.zeros(len(found), np.int32)] * (LONGEST - len(columns))
+            yield pa.RecordBatch.from_arrays([*[pa.array(np.ascontiguousarray(c), pa.int32()) for c in columns],
+                                              pa.array(n)], names=[*WORDS, "n"])
     return extend
 
 
@@ -195,17 +212,15 @@ def frequent_phrases(documents: DataFrame, least: int = 30, most: int = MOST_ENT
     Single words are among the phrases. ``total`` counts all words of the language.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    read = stored(texts.mapInArrow(_streams, "stream array<int>, held array<struct<lang:string,word:string,n:long>>")
-                  .withColumn("slice", F.monotonically_increasing_id()), "phrase_slices")
-    held = read.select("slice", F.posexplode("held").alias("place", "held")).select("slice", "place", "held.*")
+    read = stored(texts.mapInArrow(_streams, STREAMS), "phrase_slices")
+    held = read.select("slice", F.inline("held"))
     counted = stored(held.groupBy("lang", "word").agg(F.sum("n").alias("n")), "phrase_words")
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     words = stored(number_rows(counted.where(F.col("n") >= least), [F.col("lang"), F.col("word")], "id")
                    .withColumn("id", F.col("id").cast("int")).join(totals, "lang"), "phrase_words")
-    ids = (held.join(words, ["lang", "word"]).groupBy("slice")
-           .agg(F.collect_list(F.struct((F.col("place") + 1).alias("place"), "id")).alias("ids")))
-    streams = stored(read.select("slice", "stream").join(ids, "slice").select("stream", "ids")
-                     .mapInArrow(_numbered, "stream array<int>"), "phrase_streams")
+    ids = held.join(words, ["lang", "word"]).select(F.col("slice").alias("of"), "place", "id")
+    streams = stored(read.select("slice", "stream").groupBy("slice").cogroup(ids.groupBy("of"))
+                     .applyInArrow(_numbered, "stream array<int>"), "phrase_streams")
 
     digits = max(1, -(-words.count().bit_length() // 8))
     level = words.select(F.col("id").alias("w1"), *[F.lit(0).alias(w) for w in WORDS[1:]], "n")

@@ -88,6 +88,15 @@ def test_collocations_within_longer_ones_and_across_marks(spark):
     assert ("en", "new york city hall") in {r[0:3:2] for r in got}
 
 
+def test_word_streams_come_in_short_rows(spark):
+    text = "one two three four, " * 20_000
+    rows = spark.createDataFrame([(text, "en")], "text string, lang string").mapInArrow(phrases._streams, phrases.STREAMS).collect()
+    assert max(len(r["stream"]) for r in rows) <= 2 * phrases.ROW_WORDS
+    assert all(r["stream"][0] == 0 for r in rows)
+    assert sum(p > 0 for r in rows for p in r["stream"]) == 80_000
+    assert {(w["word"], w["n"]) for r in rows for w in r["held"]} == {(w, 20_000) for w in ("one", "two", "three", "four")}
+
+
 @pytest.mark.parametrize("digits", [1, 2, 3])
 def test_trie_finds_its_phrases_only(digits):
     import numpy as np
