@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from larder.operators.dealing import dealt
 from larder.operators.joins import broadcast_if_small
 from larder.schema import (AMOUNT_MESSAGE, DATE_COLUMNS, FOREIGN_KEYS, KEYS, NO_UNIT_COST_MESSAGE,
                            NOT_NULL, PRICE_MESSAGE, SNAPSHOT_TABLES, TEXT_LIMITS, ForeignKey)
+from larder.sources.tables import stored
 
 Db = Mapping[str, DataFrame]
 
@@ -102,15 +103,15 @@ def _fk_keys(df: DataFrame, table: str, cols: tuple[str, ...], names: list[str])
 def orphans(db: Db, fk: ForeignKey) -> DataFrame:
     """Child key values (non-NULL) without a parent, with the child rows holding each.
 
-    Children are grouped by key before the anti join, so one row per key value
-    crosses the shuffle however many rows share it.
+    Children are grouped by key before the join, so one row per key value crosses the shuffle
+    however many rows share it. An anti join would be moved below the grouping by the optimizer.
     """
     names = [f"_k{i}" for i in range(len(fk.columns))]
     child = _fk_keys(db[fk.child], fk.child, fk.columns, names)
     child = child.where(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names]))
     per_key = child.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows"))
-    parent = _fk_keys(db[fk.parent], fk.parent, fk.parent_columns, names).distinct()
-    return per_key.join(parent, names, "left_anti")
+    parent = _fk_keys(db[fk.parent], fk.parent, fk.parent_columns, names).distinct().withColumn("_found", F.lit(True))
+    return per_key.join(parent, names, "left").where(F.col("_found").isNull()).drop("_found")
 
 
 def check_foreign_key(db: Db, fk: ForeignKey) -> DataFrame:
@@ -211,52 +212,64 @@ def _row_rules(table: str) -> list[tuple[str, Column]]:
     return rules
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once with ``_copies``, the number of times it occurs."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+def rows_by_key(df: DataFrame, table: str) -> DataFrame:
+    """Each distinct row once with ``_copies``, the number of times it occurs, and ``_key_rows`` and
+    ``_key_copies``, the distinct and all rows that hold its key. Dates with a time get their day as ``_day``.
 
+    Rows are shuffled once, by the first two key columns: copies, keys and the batches of a shift then
+    meet in the same task.
+    """
+    date = DATE_COLUMNS.get(table)
+    timed = date is not None and not isinstance(df.schema[date].dataType, T.DateType)
+    rows = df.withColumn("_day", day(date)) if timed else df
+    key = ["_day" if timed and c == date else c for c in KEYS[table]]
+    distinct = dealt(rows, *key[:2]).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    same_key = Window.partitionBy(*key)
+    return distinct.select("*", F.count(F.lit(1)).over(same_key).alias("_key_rows"),
+                           F.sum("_copies").over(same_key).alias("_key_copies"))
 
-def table_violations(db: Db, table: str) -> DataFrame:
-    """table_name, rule, row_text, copies for one table's offending distinct rows."""
-    rows = distinct_rows(db[table])
-    cols = db[table].columns
-    flags = [F.when(cond, F.lit(name)) for name, cond in _row_rules(table)]
-    key = KEYS[table]
-    rows = with_key_rows(rows, [key_column(table, c) for c in key], "_copies")
-    flags.append(F.when(F.col("_key_rows") > 1, F.lit("duplicate_key")))
+
+def with_missing_flag(rows: DataFrame, cols: list[str], missing: DataFrame, flag: str) -> DataFrame:
+    """Adds ``flag``: whether the values of ``cols`` are a row of ``missing``, which has as many columns.
+
+    Keys without a parent are few beside the rows, so they are found first and stored, and the rows stay where they are.
+    """
+    names = [f"_m{i}" for i in range(len(cols))]
+    keys = broadcast_if_small(stored(missing.toDF(*names), "missing_keys").withColumn("_missing", F.lit(True)))
+    held = [F.col("_day") if "_day" in rows.columns and c in DATE_COLUMNS.values() else F.col(c) for c in cols]
+    cond = reduce(lambda a, b: a & b, [c == F.col(n) for c, n in zip(held, names)])
+    return (rows.join(keys, cond, "left").withColumn(flag, F.col("_missing").isNotNull()).drop("_missing", *names))
+
+
+def with_parent_flags(rows: DataFrame, db: Db, table: str, bridge: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Flags ``rows`` of ``table`` whose parents ``db`` lacks, and batches whose recipe isn't in ``bridge`` (recipe).
+
+    Returns the rows and, for each rule, a column with its name where the row breaks it.
+    """
+    flags = []
     for i, fk in enumerate(FOREIGN_KEYS):
         if fk.child == table:
+            rows = with_missing_flag(rows, list(fk.columns), orphans(db, fk).drop("_rows"), f"_orphan{i}")
             flags.append(F.when(F.col(f"_orphan{i}"), F.lit("orphan")))
     if table == "production":
-        flags.append(F.when(~F.col("_has_bridge"), F.lit("no_ingredients")))
-    rows = _with_orphan_flags(db, table, rows)
-    if table == "production":
-        bridge = db["ingredients_in_recipes"].select(F.col("recipe").alias("_b_recipe")).distinct()
-        rows = (rows.join(bridge.withColumn("_has_bridge", F.lit(True)), F.col("recipe") == F.col("_b_recipe"),
-                          "left").withColumn("_has_bridge", F.coalesce("_has_bridge", F.lit(False))))
-    rules = rows.withColumn("_rules", F.array_distinct(F.array_compact(F.array(*flags))))
+        unknown = db[table].select("recipe").distinct().join(bridge.select("recipe").distinct(), "recipe", "left_anti")
+        rows = with_missing_flag(rows, ["recipe"], unknown, "_no_ingredients")
+        flags.append(F.when(F.col("_no_ingredients") | F.col("recipe").isNull(), F.lit("no_ingredients")))
+    return rows, flags
+
+
+def table_violations(db: Db, table: str) -> DataFrame:
+    """table_name, rule, row_text, copies for one table's offending distinct rows."""
+    flags = [F.when(cond, F.lit(name)) for name, cond in _row_rules(table)]
+    flags.append(F.when(F.col("_key_copies") > 1, F.lit("duplicate_key")))
+    rows, parent_flags = with_parent_flags(rows_by_key(db[table], table), db, table, db["ingredients_in_recipes"])
+    rules = rows.withColumn("_rules", F.array_distinct(F.array_compact(F.array(*flags, *parent_flags))))
     offending = rules.where(F.size("_rules") > 0)
-    text = row_text(db[table].select(*cols))
-    exploded = offending.select(text.alias("row_text"), "_copies", F.explode("_rules").alias("rule"))
+    exploded = offending.select(row_text(db[table]).alias("row_text"), "_copies", F.explode("_rules").alias("rule"))
     return (exploded.groupBy("rule", "row_text").agg(F.sum("_copies").alias("copies"))
             .select(F.lit(table).alias("table_name"), "rule", "row_text", "copies"))
 
 
-def _with_orphan_flags(db: Db, table: str, rows: DataFrame) -> DataFrame:
-    for i, fk in enumerate(FOREIGN_KEYS):
-        if fk.child != table:
-            continue
-        names = [f"_p{i}" for i in range(len(fk.columns))]
-        parent = (_fk_keys(db[fk.parent], fk.parent, fk.parent_columns, names).distinct()
-                  .withColumn("_found", F.lit(True)))
-        cond = reduce(lambda a, b: a & b, [key_column(table, c) == F.col(n) for c, n in zip(fk.columns, names)])
-        has_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in fk.columns])
-        rows = (rows.join(parent, cond, "left")
-                .withColumn(f"_orphan{i}", ~has_null & F.col("_found").isNull())
-                .drop("_found", *names))
-    return rows
-
-
 def integrity_report(db: Db) -> DataFrame:
     """Every distinct row of the eight tables breaking a rule: table_name, rule, row_text, copies."""
     return _union_all([table_violations(db, t) for t in SNAPSHOT_TABLES])

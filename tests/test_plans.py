@@ -104,3 +104,15 @@ def test_deletes_read_only_the_requested_keys(spark, sf0001):
     for column, plan in (("id", employees), ("employee", employees), ("manager", employees),
                          ("name", recipes), ("recipe", recipes)):
         assert f"In({column}, [" in plan
+
+
+def shuffles(df) -> tuple[int, int]:
+    """The plan's shuffles into a given number of tasks, and all its shuffles by key."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("REPARTITION_BY_NUM"), plan.count("Exchange hashpartitioning")
+
+
+def test_report_shuffles_batches_once(spark, sf0001):
+    from larder.operators.integrity import table_violations
+    # The other shuffle sums the offending rows by their text.
+    assert shuffles(table_violations(read_tables(spark, sf0001), "production")) == (1, 2)
