@@ -11,12 +11,11 @@ before their children so rejections cascade.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.integrity import _row_rules, with_key_rows
+from larder.operators.integrity import _row_rules, rows_by_key, with_parent_flags
 from larder.schema import DATE_COLUMNS, FOREIGN_KEYS, KEYS
 
 # Load order: every parent before its children.
@@ -41,29 +40,13 @@ def truncate_dates(df: DataFrame, table: str) -> DataFrame:
 def validate(table: str, raw: DataFrame, accepted: Mapping[str, DataFrame]) -> DataFrame:
     """Distinct rows of ``raw`` (dates truncated) with ``_copies`` and ``rules``, the broken rules
     (empty when the row is accepted). ``accepted`` holds the already accepted parent tables."""
-    rows = truncate_dates(raw, table)
-    cols = rows.columns
-    rows = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    given = truncate_dates(raw, table)
     flags = [F.when(cond, F.lit(name)) for name, cond in _row_rules(table)]
-    rows = with_key_rows(rows, [F.col(c) for c in KEYS[table]])
     flags.append(F.when(F.col("_key_rows") > 1, F.lit("duplicate_key")))
-    for i, fk in enumerate(FOREIGN_KEYS):
-        if fk.child != table:
-            continue
-        names = [f"_p{i}_{j}" for j in range(len(fk.columns))]
-        parent = (accepted[fk.parent].select(*[F.col(c).alias(n) for c, n in zip(fk.parent_columns, names)])
-                  .distinct().withColumn(f"_found{i}", F.lit(True)))
-        cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(n) for c, n in zip(fk.columns, names)])
-        rows = rows.join(parent, cond, "left").drop(*names)
-        has_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in fk.columns])
-        flags.append(F.when(~has_null & F.col(f"_found{i}").isNull(), F.lit("orphan")))
-    if table == "production":
-        costed = (accepted["ingredients_in_recipes"].where(F.col("amount") > 0)
-                  .select(F.col("recipe").alias("_costed")).distinct())
-        rows = rows.join(costed, F.col("recipe") == F.col("_costed"), "left")
-        flags.append(F.when(F.col("_costed").isNull(), F.lit("no_ingredients")))
-    rules = F.array_distinct(F.array_compact(F.array(*flags)))
-    return rows.select(*cols, "_copies", rules.alias("rules"))
+    costed = accepted["ingredients_in_recipes"].where(F.col("amount") > 0) if table == "production" else None
+    rows, parent_flags = with_parent_flags(rows_by_key(given, table), {**accepted, table: given}, table, costed)
+    rules = F.array_distinct(F.array_compact(F.array(*flags, *parent_flags)))
+    return rows.select(*given.columns, "_copies", rules.alias("rules"))
 
 
 def _load_sql() -> str:

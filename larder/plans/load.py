@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.loading import LOAD_ORDER, PARENTS, validate
 from larder.plans._output import RejectedRows, output_dir
 from larder.sources import read_tables, write_table
+from larder.sources.tables import stored
 
 
 def load_plant_tables(spark: SparkSession, path: str, out: str | None = None,
@@ -20,9 +20,9 @@ def load_plant_tables(spark: SparkSession, path: str, out: str | None = None,
     rule names, under ``out/quarantine``. Returns table_name, rows_read, rows_loaded, rows_rejected.
 
     A table is validated as soon as its parents are accepted; tables whose parents are done run
-    as concurrent Spark jobs. Each table's checked rows are kept (memory, then disk) for its two
-    writes and its counts, and its accepted rows are read back from the written table, which
-    cuts the lineage before the children join against them; a lost executor only recomputes its
+    as concurrent Spark jobs. Each table's checked rows are stored once in the shared working folder
+    for its two writes and its counts, and its accepted rows are read back from the written table,
+    which cuts the lineage before the children join against them; a lost executor only recomputes its
     own partitions. Rerunning with the same ``out`` rewrites the same tables.
 
     With ``all_or_nothing`` the tables are checked in a folder of their own first: one rejected
@@ -36,7 +36,7 @@ def load_plant_tables(spark: SparkSession, path: str, out: str | None = None,
     def load_one(table: str) -> tuple:
         for parent in PARENTS[table]:
             futures[parent].result()
-        checked = validate(table, raw[table], accepted).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = stored(validate(table, raw[table], accepted), "checked_rows")
         clean = checked.where(F.size("rules") == 0).drop("_copies", "rules")
         written = spark.read.parquet(write_table(clean, target, table))
         write_table(checked.where(F.size("rules") > 0), f"{target}/quarantine", table)
@@ -44,7 +44,6 @@ def load_plant_tables(spark: SparkSession, path: str, out: str | None = None,
             F.sum("_copies").alias("rows_read"),
             F.count_if(F.size("rules") == 0).alias("rows_loaded"),
             F.count_if(F.size("rules") > 0).alias("rows_rejected")).collect()[0]
-        checked.unpersist()
         accepted[table] = written
         return (table, *[int(counts[c] or 0) for c in ("rows_read", "rows_loaded", "rows_rejected")])
 

@@ -116,3 +116,10 @@ def test_report_shuffles_batches_once(spark, sf0001):
     from larder.operators.integrity import table_violations
     # The other shuffle sums the offending rows by their text.
     assert shuffles(table_violations(read_tables(spark, sf0001), "production")) == (1, 2)
+
+
+def test_load_shuffles_batches_once(spark, sf0001):
+    from larder.operators.loading import PARENTS, truncate_dates, validate
+    db = read_tables(spark, sf0001)
+    parents = {t: truncate_dates(db[t], t) for t in PARENTS["production"]}
+    assert shuffles(validate("production", db["production"], parents)) == (1, 1)
