@@ -123,3 +123,10 @@ def test_load_shuffles_batches_once(spark, sf0001):
     db = read_tables(spark, sf0001)
     parents = {t: truncate_dates(db[t], t) for t in PARENTS["production"]}
     assert shuffles(validate("production", db["production"], parents)) == (1, 1)
+
+
+def test_merged_rows_are_read_without_shuffles(spark, sf0001):
+    from larder.operators.merge import PRODUCTION_MERGE, merge_changes
+    db = read_tables(spark, sf0001)
+    merged = merge_changes(db["production"], changes.once_per_seq(db["production_changes"]), PRODUCTION_MERGE)
+    assert shuffles(merged) == (0, 0)
