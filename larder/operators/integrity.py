@@ -104,7 +104,7 @@ def orphans(db: Db, fk: ForeignKey) -> DataFrame:
     """Child key values (non-NULL) without a parent, with the child rows holding each.
 
     Children are grouped by key before the join, so one row per key value crosses the shuffle
-    however many rows share it. An anti join would be moved below the grouping by the optimizer.
+    however many rows share it.
     """
     names = [f"_k{i}" for i in range(len(fk.columns))]
     child = _fk_keys(db[fk.child], fk.child, fk.columns, names)
