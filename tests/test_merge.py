@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from larder.operators.merge import ASSIGNMENT_MERGE, merge_changes
 from larder.plans import merges
 from larder.schema import SCHEMAS
 from tests.brute import read_rows, replay
@@ -62,3 +63,23 @@ def test_changes_with_nulls_or_without_images_are_quarantined(spark, sf0001, tmp
     quarantined = {r["seq"]: r["reason"] for r in spark.read.parquet(f"{tmp_path}/out/quarantine/{feed}.parquet").collect()}
     assert got == expected and quarantined == rejected
     assert set(rejected.values()) == {"malformed", "not_null", "not_found", "duplicate_key"}
+
+
+def test_rows_moved_along_chains_of_keys_with_redelivered_changes(spark):
+    """Made-up assignments that change hands several times, each change delivered twice, with some that must fail."""
+    day = dt.datetime(2027, 1, 4)
+    people = [{"employee": 10 * i, "shift_date": day, "department": i} for i in range(40)]
+    changes = []
+    for step in range(6):  # to the next employee; every fifth finds that one taken
+        for i in range(40):
+            before = {"employee": 10 * i + step, "shift_date": day, "department": i}
+            changes.append(("U", before, {**before, "employee": 10 * (i + 1) if i % 5 == step else 10 * i + step + 1}))
+    changes += [("D", {"employee": 10 * i + 6, "shift_date": day, "department": i}, None) for i in range(0, 40, 2)]
+    feed = [{"seq": n, "op": op, "before": b, "after": a, "changed_at": day} for n, (op, b, a) in enumerate(changes)]
+    columns = ["employee", "shift_date", "department"]
+    expected, rejected = replay(people, feed, columns, ["employee", "shift_date"], False)
+    merged = merge_changes(spark.createDataFrame(people, SCHEMAS["workers_on_shifts"]),
+                           spark.createDataFrame(feed + feed[::-1], SCHEMAS["assignment_changes"]), ASSIGNMENT_MERGE).collect()
+    assert Counter(tuple(r[c] for c in columns) for r in merged if r["_kind"] == "row") == expected
+    assert sorted((r["seq"], r["reason"]) for r in merged if r["_kind"] == "rejected") == sorted(rejected.items())
+    assert {"not_found", "duplicate_key"} == set(rejected.values())

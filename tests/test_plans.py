@@ -130,3 +130,21 @@ def test_merged_rows_are_read_without_shuffles(spark, sf0001):
     db = read_tables(spark, sf0001)
     merged = merge_changes(db["production"], changes.once_per_seq(db["production_changes"]), PRODUCTION_MERGE)
     assert shuffles(merged) == (0, 0)
+
+
+def shuffled_bytes(df) -> int:
+    """Collect ``df`` and add up what its shuffles wrote."""
+    df.collect()
+    left, total = [df._jdf.queryExecution().executedPlan()], 0
+    while left:
+        node = left.pop()
+        left += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleBytesWritten").value()
+    return total
+
+
+def test_costs_before_and_after_move_few_bytes_per_shift(spark, sf001, fixed_plans):
+    from larder.operators.recosting import compare_shift_costs
+    db = read_tables(spark, sf001)
+    assert 0 < shuffled_bytes(compare_shift_costs(db, db)) < 60 * db["shifts"].count()
